@@ -42,3 +42,7 @@ SELECT window_start::TIMESTAMPTZ AS window_start, (window_start + INTERVAL 60 SE
        CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT key) AS BIGINT) AS clients
 FROM w GROUP BY window_start
 """
+
+DISTINCT_REQUEST_RECORDS = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM name_requests
+"""

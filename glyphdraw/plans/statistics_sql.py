@@ -166,3 +166,7 @@ SELECT machi_jp_char, frequency,
        CAST(sum(frequency) OVER () AS BIGINT) AS total
 FROM w
 """
+
+STORED_ADDRESS_ROWS = """
+SELECT zipcode, prefecture_jp, citymachi_jp, machi_jp, prefecture_en, citymachi_en, machi_en, last_update FROM address_book
+"""
