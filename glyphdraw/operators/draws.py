@@ -60,11 +60,14 @@ def _ids(id_cols: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in id_cols]
 
 
-def draw_chars(requests: DataFrame, model: IntervalModel, id_cols: Sequence[str], seed: int = DEFAULT_SEED, position: Column | None = None, out_col: str = "ch") -> DataFrame:
-    """One weighted character per request row (position 1 unless given)."""
+def draw_chars(requests: DataFrame, model: IntervalModel, id_cols: Sequence[str], seed: int = DEFAULT_SEED, position: Column | None = None, out_col: str = "ch", how: str = "inner") -> DataFrame:
+    """One weighted character per request row (position 1 unless given).
+
+    With ``how="left"`` rows whose position is null keep a null character.
+    """
     pos = position if position is not None else F.lit(1).cast("long")
-    u = uniform_below(draw_hash(seed, PURPOSE_CHAR, *_ids(id_cols), pos.cast("long")), model.total)
-    drawn = lookup(requests.withColumn("_u", u), model, "_u").drop("_u")
+    u = F.when(pos.isNotNull(), uniform_below(draw_hash(seed, PURPOSE_CHAR, *_ids(id_cols), pos.cast("long")), model.total))
+    drawn = lookup(requests.withColumn("_u", u), model, "_u", how=how).drop("_u")
     return drawn.withColumnRenamed("ch", out_col) if out_col != "ch" else drawn
 
 
@@ -77,27 +80,21 @@ def draw_lengths(requests: DataFrame, model: IntervalModel, id_cols: Sequence[st
 def assemble_names(requests: DataFrame, model: IntervalModel, id_cols: Sequence[str], length_col: str = "name_length", seed: int = DEFAULT_SEED, out_col: str = "name") -> DataFrame:
     """Names of ``length_col`` independent weighted characters per request row.
 
-    ``id_cols`` must identify a request.  Positions 1..L are exploded, each
-    draw is looked up in the model and the characters are regrouped by request
-    in draw order, together with one carrier row per request so that length 0
-    gives ``""`` and a null length gives a null name.  The regroup shuffles one
-    small row per character keyed by the request; no request ever holds more
-    than its own name.
+    ``id_cols`` must identify a request.  Positions 1..L are exploded (a
+    request of length 0 or null keeps one row without a position), each draw
+    is looked up in the broadcast model and the characters are regrouped by
+    request in draw order.  Length 0 gives ``""`` and a null length a null
+    name.  The regroup shuffles one small row per character keyed by the
+    request; no request ever holds more than its own name.
     """
     ids = list(id_cols)
     others = [c for c in requests.columns if c not in ids]
     length = F.col(length_col)
-    carriers = requests.select(*ids, *others, F.lit(0).alias("_pos"), F.lit(None).cast("string").alias("_ch"))
-    positions = requests.where(length >= 1).select(*ids, F.explode(F.sequence(F.lit(1), length)).alias("_pos"))
-    drawn = draw_chars(positions, model, ids, seed, F.col("_pos"), "_ch")
-    for c in others:
-        drawn = drawn.withColumn(c, F.lit(None).cast(requests.schema[c].dataType))
-    parts = carriers.unionByName(drawn.select(*ids, *others, "_pos", "_ch"))
-    chars = F.filter(F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("_ch")))), lambda s: s["_pos"] > 0)
-    grouped = parts.groupBy(*ids).agg(
-        *[F.max(F.when(F.col("_pos") == 0, F.col(c))).alias(c) for c in others],
-        F.array_join(F.transform(chars, lambda s: s["_ch"]), "").alias(out_col),
-    )
+    positions = F.when(length >= 1, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
+    exploded = requests.select(*ids, *others, F.explode_outer(positions).alias("_pos"))
+    drawn = draw_chars(exploded, model, ids, seed, F.col("_pos"), "_ch", how="left")
+    chars = F.filter(F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("_ch")))), lambda s: s["_pos"].isNotNull())
+    grouped = drawn.groupBy(*ids, *others).agg(F.array_join(F.transform(chars, lambda s: s["_ch"]), "").alias(out_col))
     name = F.when(F.col(length_col).isNull(), F.lit(None).cast("string")).otherwise(F.col(out_col))
     return grouped.withColumn(out_col, name).select(*requests.columns, out_col)
 

@@ -39,6 +39,11 @@ def sampling_intervals(freq: DataFrame, value_col: str, value_order=None) -> Dat
     return freq.withColumn("hi", F.sum("frequency").over(w).cast("long")).withColumn("lo", (F.col("hi") - F.col("frequency")).cast("long"))
 
 
+def _div(col, width: int):
+    """Integer division of a non-negative long column by a positive constant."""
+    return F.try_divide(col - F.pmod(col, F.lit(int(width))), F.lit(int(width))).cast("long")
+
+
 @dataclass
 class IntervalModel:
     """A materialised interval table with its row count and total mass."""
@@ -53,10 +58,9 @@ class IntervalModel:
 
     def bucketed(self) -> DataFrame:
         """One copy of every interval per bucket it overlaps."""
-        w = F.lit(self.width).cast("long")
-        return self.table.where(F.col("hi") > F.col("lo")).withColumn(
-            "bucket", F.explode(F.sequence(F.floor(F.col("lo") / w), F.floor((F.col("hi") - 1) / w)))
-        )
+        first = _div(F.col("lo"), self.width)
+        last = _div(F.col("hi") - 1, self.width)
+        return self.table.where(F.col("hi") > F.col("lo")).withColumn("bucket", F.explode(F.sequence(first, last)))
 
     @property
     def broadcastable(self) -> bool:
@@ -80,21 +84,21 @@ def build_model(intervals: DataFrame) -> IntervalModel:
     return IntervalModel(table, int(stats["n"]), int(stats["total"]))
 
 
-def lookup(draws: DataFrame, model: IntervalModel, u_col: str = "u", keep_bounds: bool = False) -> DataFrame:
+def lookup(draws: DataFrame, model: IntervalModel, u_col: str = "u", keep_bounds: bool = False, how: str = "inner") -> DataFrame:
     """Join each draw to the interval ``lo <= u < hi`` holding it.
 
     ``draws`` must carry ``u_col`` in ``[0, total)``; the result has the draw
     columns plus the model's value columns (and ``lo``, ``hi`` if asked).
+    With ``how="left"`` a draw whose ``u_col`` is null is kept with null values.
     """
     buckets = model.bucketed()
     if model.broadcastable:
         buckets = F.broadcast(buckets)
-    w = F.lit(model.width).cast("long")
-    keyed = draws.withColumn("bucket", F.floor(F.col(u_col) / w))
+    keyed = draws.withColumn("bucket", _div(F.col(u_col), model.width))
     joined = keyed.join(
         buckets,
         (keyed["bucket"] == buckets["bucket"]) & (keyed[u_col] >= buckets["lo"]) & (keyed[u_col] < buckets["hi"]),
-        "inner",
+        how,
     )
     drop = [keyed["bucket"], buckets["bucket"]]
     if not keep_bounds:

@@ -1,7 +1,9 @@
 """Request records in the Kafka record layout: decoding, validation and rates.
 
 A record is identified by ``(topic, partition, offset)``; redelivered copies
-are identical rows, so deduplicating on the identity keeps one of equals.
+are identical rows, so ``distinct()`` over the columns a job keeps is the same
+as deduplicating on the identity, and it runs as a plain hash aggregate
+(keeping a binary column through ``first()`` would force a sort-based one).
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def with_request_time(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """One row per distinct record: decoded key and value, ``requested_at`` and ``valid``."""
-    decoded = decode(records.dropDuplicates(list(RECORD_ID)))
+    decoded = decode(records).distinct()
     marked = decoded.withColumn("requested_at", parse_request_time(F.col("value_text")))
     return marked.withColumn("valid", F.col("requested_at").isNotNull())
 
@@ -45,12 +47,33 @@ def distinct_valid(records: DataFrame, extra=("timestamp", "key")) -> DataFrame:
     bytes, so the shuffle carries only identity, time and the extra columns.
     """
     timed = with_request_time(records).where(F.col("requested_at").isNotNull())
-    return timed.select(*RECORD_ID, "requested_at", *extra).dropDuplicates(list(RECORD_ID))
+    return timed.select(*RECORD_ID, "requested_at", *extra).distinct()
 
 
-def window_counts(valid: DataFrame, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Requests and distinct non-null client keys per sliding window of record time."""
-    windows = valid.groupBy(F.window("timestamp", size, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("key").alias("clients")
+def window_counts(records: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
+    """Distinct valid records and distinct non-null client keys per sliding window of record time.
+
+    Windows are ``[start, start + size)`` with ``start`` a multiple of the
+    slide since the epoch.  Records are first reduced to per-(slide slot,
+    client) counts, then each slot is spread over the ``size / slide``
+    windows holding it, so the window aggregation sees one row per slot and
+    client however many requests a busy client sends.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("the window size must be a multiple of the slide")
+    per = size_seconds // slide_seconds
+    step = slide_seconds * 1_000_000
+    timed = with_request_time(records).where(F.col("requested_at").isNotNull())
+    slot = F.floor(F.unix_micros(F.col("timestamp")) / F.lit(step)).alias("slot")
+    distinct = timed.select(slot, "key", *RECORD_ID).distinct()
+    per_slot = distinct.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n"))
+    spread = per_slot.select(F.explode(F.sequence(F.col("slot") - (per - 1), F.col("slot"))).alias("w"), "key", "n")
+    per_client = spread.groupBy("w", "key").agg(F.sum("n").alias("n"))
+    windows = per_client.groupBy("w").agg(F.sum("n").cast("long").alias("requests"), F.count("key").alias("clients"))
+    start = F.timestamp_micros(F.col("w") * F.lit(step))
+    return windows.select(
+        start.alias("window_start"),
+        F.timestamp_micros(F.col("w") * F.lit(step) + F.lit(size_seconds * 1_000_000)).alias("window_end"),
+        "requests",
+        "clients",
     )
-    return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", "clients")

@@ -1,11 +1,12 @@
 """One-pass estimates: distinct counts, length quantiles and heavy characters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct names use HyperLogLog++ (``approx_count_distinct``) and quantiles
 the Greenwald-Khanna summary (``percentile_approx``); both merge per-task
-sketches of fixed size, so memory does not grow with the data.  Heavy
-characters come from the per-character hash aggregate, whose size is bounded
-by the number of Unicode code points whatever the data size; its counts are
-exact, which meets any error bound.
+sketches of fixed size, so memory does not grow with the data.  Distinct and
+heavy characters come from the per-character hash aggregate, whose size is
+bounded by the number of Unicode code points whatever the data size; its
+counts are exact, which meets any error bound, and it is cheaper than a
+high-precision sketch.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.text import code_points, counted
-from glyphdraw.operators.characters import char_counts, char_occurrences
+from glyphdraw.operators.characters import char_counts
 
-# Relative standard deviation of the distinct-count sketches: 0.5% keeps a 2%
-# error bound at four standard deviations.
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketch: 1% keeps a 2%
+# error bound at about 2.5 standard deviations, with 16,384 registers.
+DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_chars(df: DataFrame, text_col: str) -> DataFrame:
-    occ = char_occurrences(df, text_col, "ch")
-    return occ.agg(F.approx_count_distinct("ch", DISTINCT_RSD).cast("long").alias("distinct_characters"))
+    """Distinct code points, counted from the alphabet-bounded per-character aggregate."""
+    return char_counts(df, text_col, "ch").agg(F.count(F.lit(1)).alias("distinct_characters"))
 
 
 def approx_distinct_values(df: DataFrame, text_col: str, out_col: str = "distinct_names") -> DataFrame:

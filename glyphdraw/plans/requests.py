@@ -36,6 +36,6 @@ def request_validation(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("topic", "partition", "offset", "key_text", "value_text", "requested_at", F.col("valid").cast("boolean"))
 
 
-def request_window_counts(spark: SparkSession, data_dir: str, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+def request_window_counts(spark: SparkSession, data_dir: str, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
     """Valid requests and distinct clients per 60-second window sliding by 10 seconds of record time."""
-    return R.window_counts(R.distinct_valid(_records(spark, data_dir)), size, slide)
+    return R.window_counts(_records(spark, data_dir), size_seconds, slide_seconds)
