@@ -67,17 +67,23 @@ class IntervalModel:
         return 2 * self.values <= MAX_BROADCAST_ROWS
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage with a reliable checkpoint."""
-    from glyphdraw.session import checkpoint_root
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Compute a table once and cut its lineage: write it under the checkpoint root and read it back.
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    One job computes it (a reliable ``checkpoint()`` may compute its input a
+    second time to write it), and a lost executor costs a reread, not a
+    recomputation.
+    """
+    from glyphdraw.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def build_model(intervals: DataFrame) -> IntervalModel:
     """Materialise an interval table and read its size and total (one tiny action)."""
-    table = materialize(intervals)
+    table = materialize(intervals, "models")
     stats = table.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("hi"), F.lit(0)).alias("total")).first()
     if not stats["n"] or not stats["total"]:
         raise ValueError("the distribution is empty: there is nothing to draw from")

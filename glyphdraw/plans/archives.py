@@ -62,7 +62,7 @@ def archive_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     downloads to ``<output>/unreadable``, from one expansion of the archives.
     """
     target = output or new_work_dir(spark, "archive_refresh")
-    expanded = materialize(Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir))))
+    expanded = materialize(Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir))), "archive_members")
     A.unreadable(expanded).write.mode("overwrite").parquet(f"{target}/unreadable")
     folder = A.refresh_folder(A.readable(expanded), read_table(spark, data_dir, "stored_members"))
     folder.write.mode("overwrite").parquet(f"{target}/folder")
@@ -87,7 +87,7 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_latest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Parse the latest download of every archive once; write its quarantines; return the parsed lines."""
-    lines = materialize(Z.expand_csv_lines(Z.latest_downloads(_archives(spark, data_dir))))
+    lines = materialize(Z.expand_csv_lines(Z.latest_downloads(_archives(spark, data_dir))), "archive_lines")
     lines.where(F.col("error").isNotNull()).select("archive", "fetched_at", "error").write.mode("overwrite").parquet(
         f"{target}/quarantine_archives"
     )
