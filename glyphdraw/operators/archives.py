@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyphdraw.operators.joins import checked_join
+
 
 def readable(members: DataFrame) -> DataFrame:
     """Member rows of readable downloads (``error`` is null)."""
@@ -44,7 +46,7 @@ def refresh_plan(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming members to write: ``new`` when the folder lacks the name, ``replace`` when its bytes differ."""
     stored_digest = stored.select("member", F.sha2("content", 256).alias("stored_sha"))
     inc = incoming.withColumn("sha", F.sha2("content", 256))
-    joined = inc.join(stored_digest, "member", "left")
+    joined = checked_join(inc, stored_digest, "member", "left")
     action = F.when(F.col("stored_sha").isNull(), "new").when(F.col("stored_sha") != F.col("sha"), "replace")
     return joined.withColumn("action", action).where(F.col("action").isNotNull()).select("member", "archive", "content", "action")
 

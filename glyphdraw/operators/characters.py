@@ -110,30 +110,30 @@ def coverage_prefix(freq: DataFrame, char_col: str, coverage: float) -> DataFram
 def text_summary(df: DataFrame, text_col: str) -> DataFrame:
     """Rows counted and skipped, characters, alphabet size and astral characters of one text column.
 
-    Row-level counts come from one aggregate over the table; character counts
-    from the per-character aggregate, whose size is the alphabet.
+    One scan and one shuffle: every row explodes into its characters (a null
+    or empty text into a single row without a character), a per-character
+    aggregate keeps occurrence and row counters, and the final one-row
+    aggregate runs over that alphabet-sized table.
     """
     text = F.col(text_col)
-    rows = df.agg(
-        F.count(F.lit(1)).alias("rows_total"),
-        F.count_if(text.isNull()).alias("null_names"),
-        F.count_if(F.char_length(text) == 0).alias("empty_names"),
-        F.count_if(counted(text)).alias("counted_names"),
+    rows = df.select(text.alias("t"), F.posexplode_outer(split_chars(text)).alias("pos", "ch"))
+    per_char = rows.groupBy("ch").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("pos") == 0).alias("first_chars"),
+        F.count_if(F.col("t").isNull()).alias("nulls"),
+        F.count_if(F.col("ch").isNull() & F.col("t").isNotNull()).alias("empties"),
     )
-    chars = char_counts(df, text_col, "ch").agg(
-        F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("characters"),
-        F.count(F.lit(1)).alias("distinct_characters"),
-        F.coalesce(F.sum(F.when(is_astral(F.col("ch")), F.col("frequency"))), F.lit(0)).cast("long").alias("astral_characters"),
-    )
-    return rows.select(
-        "rows_total",
-        "null_names",
-        "empty_names",
-        "counted_names",
-        chars.select("characters").scalar().alias("characters"),
-        chars.select("distinct_characters").scalar().alias("distinct_characters"),
-        chars.select("astral_characters").scalar().alias("astral_characters"),
+    chars = F.col("ch").isNotNull()
+    out = per_char.agg(
+        F.sum(F.when(chars, F.col("first_chars")).otherwise(F.col("rows"))).alias("rows_total"),
+        F.sum("nulls").alias("null_names"),
+        F.sum("empties").alias("empty_names"),
+        F.sum(F.when(chars, F.col("first_chars"))).alias("counted_names"),
+        F.sum(F.when(chars, F.col("rows"))).alias("characters"),
+        F.count_if(chars).alias("distinct_characters"),
+        F.sum(F.when(chars & is_astral(F.col("ch")), F.col("rows"))).alias("astral_characters"),
     )
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out.columns])
 
 
 def text_totals(df: DataFrame, text_col: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphdraw.operators.joins import checked_join
+
 MEMBER_SCHEMA = "archive string, fetched_us long, member string, content binary, error string"
 LINE_SCHEMA = "archive string, fetched_us long, member string, line_no int, raw_line string, decodable boolean, error string"
 
@@ -112,21 +114,47 @@ def _from_python(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def distinct_downloads(archives: DataFrame) -> DataFrame:
-    """One row per (archive, fetched_at): repeated rows are byte-identical copies.
+def _with_row_identity(archives: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_row``: where each row sits in the stored files."""
+    return archives.select("archive", "fetched_at", "content", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
 
-    The partial aggregate keeps one copy per task before the shuffle, so a
-    download's bytes cross the network once.
+def _drop_extra_copies(rows: DataFrame) -> DataFrame:
+    """Keep one row of each (archive, fetched_at), moving keys only.
+
+    Repeated rows are byte-identical copies.  A key-only aggregate (combined
+    map-side, so a key with a third of all rows costs one row per task)
+    finds the keys that occur more than once and the first copy of each; the
+    rows then meet that small set in a join that broadcasts it when checked
+    small, so the download bytes never cross the network.
     """
-    return archives.groupBy("archive", "fetched_at").agg(F.any_value("content").alias("content"))
+    keys = rows.select("archive", "fetched_at", "_file", "_row")
+    repeated = (
+        keys.groupBy("archive", "fetched_at")
+        .agg(F.min(F.struct("_file", "_row")).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("archive", "fetched_at", "_first")
+    )
+    joined = checked_join(rows, repeated, ["archive", "fetched_at"], "left")
+    first = F.col("_first").isNull() | ((F.col("_first._file") == F.col("_file")) & (F.col("_first._row") == F.col("_row")))
+    return joined.where(first).drop("_file", "_row", "_first")
+
+
+def distinct_downloads(archives: DataFrame) -> DataFrame:
+    """One row per (archive, fetched_at): repeated rows are byte-identical copies."""
+    return _drop_extra_copies(_with_row_identity(archives))
 
 
 def latest_downloads(archives: DataFrame) -> DataFrame:
-    """The newest download of every archive name (readable or not)."""
-    latest = archives.groupBy("archive").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by("content", "fetched_at").alias("content")
-    )
-    return latest
+    """The newest download of every archive name (readable or not), one copy of it.
+
+    The newest time per archive is found on the keys; the downloads are then
+    filtered by a join with that key set (broadcast when checked small), so
+    only the chosen downloads' bytes go on.
+    """
+    rows = _with_row_identity(archives)
+    newest = rows.groupBy("archive").agg(F.max("fetched_at").alias("fetched_at"))
+    return _drop_extra_copies(checked_join(rows, newest, ["archive", "fetched_at"], "left_semi"))
 
 
 def expand_members(downloads: DataFrame) -> DataFrame:
