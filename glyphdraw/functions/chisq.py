@@ -15,6 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from glyphdraw.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 _EPS = 1e-15
 _TINY = 1e-300
 

@@ -18,8 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.operators.joins import checked_join
 
+ship_by_value(__name__)
+
 MEMBER_SCHEMA = "archive string, fetched_us long, member string, content binary, error string"
 LINE_SCHEMA = "archive string, fetched_us long, member string, line_no int, raw_line string, decodable boolean, error string"
 

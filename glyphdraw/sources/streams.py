@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.session import configure
 from glyphdraw.sources.tables import table_path
 
 
+ship_by_value(__name__)
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -194,3 +194,21 @@ def test_refresh_rules_of_four_members(spark, data_dir, tmp_path):
     assert plan == [("changed.csv", "replace"), ("new.csv", "new")]
     folder = {r.member: (bytes(r.content), r.written) for r in P.archive_refresh(spark, data_dir, output=str(tmp_path / "f")).collect()}
     assert folder == {"same.csv": (b"A", False), "changed.csv": (b"C", True), "new.csv": (b"D", True), "old.csv": (b"E", False)}
+
+
+def _shared_rows(folder):
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{folder}/postal_archives.parquet").to_pylist()
+    return [(r["archive"], r["fetched_at"].replace(tzinfo=None), r["content"]) for r in t]
+
+
+def test_shared_archives_match_python_reading(spark, sf001):
+    rows = _shared_rows(sf001)
+    downloads = readable_downloads(rows)
+    got = rsorted((r.archive, r.fetched_at, r.member, r.line_no, r.zipcode, r.machi_jp) for r in P.csv_cp932_scan(spark, sf001).collect())
+    want = rsorted((*k, n, as_address(f)[0], as_address(f)[3]) for k, n, f, _ in brute_lines({k: v for k, v in downloads.items() if v}) if f is not None and len(f) == 7)
+    assert got == want
+    members = rsorted((r.archive, r.fetched_at, r.member) for r in P.zip_members(spark, sf001).collect())
+    assert members == rsorted((a, t, m) for (a, t), ms in downloads.items() if ms for m, _ in ms)
+    assert {(r.archive, r.fetched_at) for r in P.unreadable_downloads(spark, sf001).collect()} == {k for k, v in downloads.items() if v is None}
