@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEY_ROWS = 5_000_000
 
 
-def checked_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_KEY_ROWS) -> DataFrame:
+def checked_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
 
     Counting ``small`` is one action over a narrow table; the broadcast keeps
     ``big`` (and its wide columns) in place.
     """
-    if small.count() <= max_rows:
+    limit = MAX_BROADCAST_KEY_ROWS if max_rows is None else max_rows
+    if small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -7,13 +7,13 @@ are UTF-8 names followed by one newline byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.text import utf8_line
 from glyphdraw.operators import draws as D
 from glyphdraw.session import new_work_dir
-from glyphdraw.sources.streams import stream_table
+from glyphdraw.sources.streams import read_socket_lines, stream_table
 from glyphdraw.streaming.requests import name_models
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
@@ -21,6 +21,16 @@ LINE_RESPONSE_SCHEMA = "line_id bigint, response binary"
 SERVICE_TRIGGER = {"processingTime": "2 seconds"}
 
 
+def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Identify lines that arrive without an id by batch, text and occurrence.
+
+    Identical lines in one batch get different occurrence numbers, so they
+    still get independent names.
+    """
+    occurrence = F.row_number().over(Window.partitionBy("value").orderBy("value"))
+    return batch.withColumn("line_id", F.xxhash64(F.lit(int(batch_id)).cast("long"), F.col("value"), occurrence))
+
+
 def line_responses(lines: DataFrame, lengths, chars, seed: int = D.DEFAULT_SEED) -> DataFrame:
     """``(line_id, response)`` for a batch of lines."""
     named = D.generate_names(lines.select("line_id"), lengths, chars, ["line_id"], seed)
@@ -35,6 +45,8 @@ def answer_lines(lines: DataFrame, lengths, chars, table: str, checkpoint: str,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if "line_id" not in batch.columns:
+            batch = with_line_ids(batch, batch_id)
         responses = line_responses(batch, lengths, chars, seed).cache()
         try:
             write_batch(responses, table, batch_id)
@@ -46,10 +58,14 @@ def answer_lines(lines: DataFrame, lengths, chars, table: str, checkpoint: str,
     return run(lines.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 
 
-def line_name_stream(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, sender=None, trigger: dict | None = None) -> DataFrame:
-    """Answer every line of ``line_requests`` with a name and a newline; return the stored responses."""
+def line_name_stream(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, sender=None, trigger: dict | None = None, socket: tuple | None = None) -> DataFrame:
+    """Answer every line of ``line_requests`` (or of a ``(host, port)`` socket) with a name and a newline.
+
+    Returns the stored responses.  ``sender`` (for example a ``LineSender``)
+    also sends each batch's response lines out.
+    """
     target = output or new_work_dir(spark, "line_name_stream")
     lengths, chars = name_models(spark, data_dir)
-    lines = stream_table(spark, data_dir, "line_requests")
+    lines = read_socket_lines(spark, *socket) if socket else stream_table(spark, data_dir, "line_requests")
     answer_lines(lines, lengths, chars, f"{target}/responses", f"{target}/checkpoint", seed, sender, trigger)
     return read_batches(spark, f"{target}/responses", LINE_RESPONSE_SCHEMA)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from glyphdraw.operators import draws as D
 from glyphdraw.session import new_work_dir
-from glyphdraw.sources.streams import stream_table
 from glyphdraw.sources.tables import table_path
-from glyphdraw.streaming.requests import RESPONSE_SCHEMA, name_models, respond, valid_request_stream
+from glyphdraw.streaming.requests import RESPONSE_SCHEMA, name_models, request_records, respond, valid_request_stream
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
 
@@ -51,7 +50,7 @@ class LiveModels:
         return self.models, self.version
 
 
-def live_model_name_stream(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def live_model_name_stream(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, kafka_source: dict | None = None) -> DataFrame:
     """Answer every distinct valid request with a name from the models current at its micro-batch."""
     target = output or new_work_dir(spark, "live_model_name_stream")
     live = LiveModels(spark, data_dir)
@@ -61,6 +60,6 @@ def live_model_name_stream(spark: SparkSession, data_dir: str, seed: int = D.DEF
         (lengths, chars), version = live.current()
         write_batch(respond(batch, lengths, chars, seed).withColumn("model_version", F.lit(version)), table, batch_id)
 
-    valid = valid_request_stream(stream_table(spark, data_dir, "name_requests"))
+    valid = valid_request_stream(request_records(spark, data_dir, kafka_source))
     run(valid.writeStream.foreachBatch(handle), f"{target}/checkpoint")
     return read_batches(spark, table, RESPONSE_SCHEMA + ", model_version int")

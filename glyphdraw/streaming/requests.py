@@ -21,13 +21,27 @@ from glyphdraw.functions.timeparse import response_key
 from glyphdraw.operators import draws as D
 from glyphdraw.operators.requests import RECORD_ID, with_request_time
 from glyphdraw.session import new_work_dir
-from glyphdraw.sources.streams import stream_table, write_kafka_batch
+from glyphdraw.sources.streams import read_kafka, stream_table, write_kafka_batch
 from glyphdraw.sources.tables import read_table
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
 RESPONSE_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
 
 
+def request_records(spark: SparkSession, data_dir: str, kafka_source: dict | None = None) -> DataFrame:
+    """The request topic as a stream of records.
+
+    ``kafka_source`` (``{"servers": ..., "topic": ...}``) subscribes to the
+    topic from its earliest offset; otherwise the landed ``name_requests``
+    table of ``data_dir`` is streamed.  Both have the same record columns.
+    """
+    if kafka_source:
+        return read_kafka(spark, kafka_source["servers"], kafka_source["topic"], "earliest").select(
+            "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+        )
+    return stream_table(spark, data_dir, "name_requests")
+
+
 def distinct_records(records: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """One row per record identity over the stream's whole life."""
     if dedupe_horizon:
@@ -57,7 +71,7 @@ def respond(valid: DataFrame, lengths, chars, seed: int = D.DEFAULT_SEED) -> Dat
 # --- jobs --------------------------------------------------------------------
 
 
-def request_landing(spark: SparkSession, data_dir: str, output: str | None = None, dedupe_horizon: str | None = None) -> DataFrame:
+def request_landing(spark: SparkSession, data_dir: str, output: str | None = None, dedupe_horizon: str | None = None, kafka_source: dict | None = None) -> DataFrame:
     """Land the request topic as a table with exactly one row per record.
 
     The Parquet file sink commits each batch once through its own log, and the
@@ -65,13 +79,13 @@ def request_landing(spark: SparkSession, data_dir: str, output: str | None = Non
     nor doubles a record.
     """
     target = output or new_work_dir(spark, "request_landing")
-    records = stream_table(spark, data_dir, "name_requests")
+    records = request_records(spark, data_dir, kafka_source)
     writer = distinct_records(records, dedupe_horizon).writeStream.format("parquet").option("path", f"{target}/table").outputMode("append")
     run(writer, f"{target}/checkpoint")
     return spark.read.parquet(f"{target}/table")
 
 
-def capped_requests(spark: SparkSession, data_dir: str, cap: int | None = 10, output: str | None = None, dedupe_horizon: str | None = None) -> DataFrame:
+def capped_requests(spark: SparkSession, data_dir: str, cap: int | None = 10, output: str | None = None, dedupe_horizon: str | None = None, kafka_source: dict | None = None) -> DataFrame:
     """Pass at most ``cap`` distinct valid requests over the query's whole life (``None``: no cap).
 
     A streaming ``limit`` keeps its running count in the checkpoint, so the
@@ -79,7 +93,7 @@ def capped_requests(spark: SparkSession, data_dir: str, cap: int | None = 10, ou
     rows to the single limiting task.
     """
     target = output or new_work_dir(spark, "capped_requests")
-    valid = valid_request_stream(stream_table(spark, data_dir, "name_requests"), dedupe_horizon)
+    valid = valid_request_stream(request_records(spark, data_dir, kafka_source), dedupe_horizon)
     passed = valid.select(*RECORD_ID, "requested_at")
     if cap is not None:
         passed = passed.limit(int(cap))
@@ -125,20 +139,20 @@ def answer_stream(
     return run(valid.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 
 
-def keyed_name_responses(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, dedupe_horizon: str | None = None) -> DataFrame:
+def keyed_name_responses(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, dedupe_horizon: str | None = None, kafka_source: dict | None = None, kafka_sink: dict | None = None) -> DataFrame:
     """Answer every distinct valid request record with one invented name keyed by the requested time."""
     target = output or new_work_dir(spark, "keyed_name_responses")
     lengths, chars = name_models(spark, data_dir)
-    valid = valid_request_stream(stream_table(spark, data_dir, "name_requests"), dedupe_horizon)
-    answer_stream(valid, lengths, chars, f"{target}/responses", f"{target}/checkpoint", seed)
+    valid = valid_request_stream(request_records(spark, data_dir, kafka_source), dedupe_horizon)
+    answer_stream(valid, lengths, chars, f"{target}/responses", f"{target}/checkpoint", seed, kafka=kafka_sink)
     return read_batches(spark, f"{target}/responses", RESPONSE_SCHEMA)
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def stream_fan_out(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, kafka_source: dict | None = None) -> DataFrame:
     """Feed the responses to a primary and a display sink; return both sinks' contents tagged by sink."""
     target = output or new_work_dir(spark, "stream_fan_out")
     lengths, chars = name_models(spark, data_dir)
-    valid = valid_request_stream(stream_table(spark, data_dir, "name_requests"))
+    valid = valid_request_stream(request_records(spark, data_dir, kafka_source))
     answer_stream(valid, lengths, chars, f"{target}/primary", f"{target}/checkpoint", seed, display=f"{target}/display")
     primary = read_batches(spark, f"{target}/primary", RESPONSE_SCHEMA).select(F.lit("primary").alias("sink"), "*")
     display = read_batches(spark, f"{target}/display", RESPONSE_SCHEMA).select(F.lit("display").alias("sink"), "*")
@@ -153,6 +167,7 @@ def keyed_name_stream(
     output: str | None = None,
     kafka: dict | None = None,
     console_rows: int = 0,
+    kafka_source: dict | None = None,
 ) -> DataFrame:
     """Answer valid timestamp requests with names, at most ``cap`` over the query's life, to a topic and a console.
 
@@ -161,7 +176,7 @@ def keyed_name_stream(
     """
     target = output or new_work_dir(spark, "keyed_name_stream")
     lengths, chars = name_models(spark, data_dir)
-    valid = valid_request_stream(stream_table(spark, data_dir, "name_requests"))
+    valid = valid_request_stream(request_records(spark, data_dir, kafka_source))
     if cap is not None:
         valid = valid.limit(int(cap))
     answer_stream(valid, lengths, chars, f"{target}/responses", f"{target}/checkpoint", seed, console_rows=console_rows, kafka=kafka)

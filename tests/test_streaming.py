@@ -154,3 +154,9 @@ def test_live_models_reload_when_tables_change(spark, models, tmp_path):
     write_table(spark, models, "char_weights", [("川", 1, 1)], WEIGHTS_SCHEMA)
     (lengths, chars), version = tracker.current()
     assert version == 2 and chars.total == 1
+
+
+def test_lines_without_ids_get_distinct_ids(spark):
+    batch = spark.createDataFrame([("a",), ("a",), ("",)], "value string")
+    ids = [r.line_id for r in lines.with_line_ids(batch, 3).collect()]
+    assert len(set(ids)) == 3
