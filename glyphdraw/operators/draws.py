@@ -99,10 +99,26 @@ def assemble_names(requests: DataFrame, model: IntervalModel, id_cols: Sequence[
     return grouped.withColumn(out_col, name).select(*requests.columns, out_col)
 
 
-def generate_names(requests: DataFrame, lengths: IntervalModel, chars: IntervalModel, id_cols: Sequence[str], seed: int = DEFAULT_SEED, out_col: str = "name") -> DataFrame:
+def names_of_length(requests: DataFrame, model: IntervalModel, id_cols: Sequence[str], length_col: str = "name_length", seed: int = DEFAULT_SEED, out_col: str = "name", method: str = "auto") -> DataFrame:
+    """Names of ``length_col`` weighted characters per request, by the fastest applicable form.
+
+    ``arrow`` extends each request's hash in Arrow batches against the
+    broadcast model (no shuffle); ``join`` explodes positions, joins them to
+    the model and regroups (JVM only, works for any model size).  ``auto``
+    takes the Arrow form when the model passes the broadcast size check.
+    Both give identical names.
+    """
+    if method == "arrow" or (method == "auto" and model.broadcastable):
+        from glyphdraw.operators.vectorized_names import assemble_names_arrow
+
+        return assemble_names_arrow(requests, model, id_cols, length_col, seed, out_col)
+    return assemble_names(requests, model, id_cols, length_col, seed, out_col)
+
+
+def generate_names(requests: DataFrame, lengths: IntervalModel, chars: IntervalModel, id_cols: Sequence[str], seed: int = DEFAULT_SEED, out_col: str = "name", method: str = "auto") -> DataFrame:
     """One invented name per request: a weighted length, then that many weighted characters."""
     with_len = draw_lengths(requests, lengths, id_cols, seed)
-    named = assemble_names(with_len, chars, id_cols, "name_length", seed, out_col)
+    named = names_of_length(with_len, chars, id_cols, "name_length", seed, out_col, method)
     return named.drop("name_length")
 
 

@@ -104,18 +104,18 @@ def sample_lengths(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEE
     return D.draw_lengths(_lines(spark, data_dir), model, ["line_id"], seed).select("line_id", "name_length")
 
 
-def fixed_length_names(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED) -> DataFrame:
+def fixed_length_names(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, method: str = "auto") -> DataFrame:
     """Names of length line_id mod 13 from independent weighted character draws."""
     model = D.char_model(_weights(spark, data_dir), CHAR)
     requests = _lines(spark, data_dir).withColumn("name_length", F.pmod(F.col("line_id"), F.lit(13)).cast("int"))
-    return D.assemble_names(requests, model, ["line_id"], "name_length", seed).select("line_id", "name_length", "name")
+    return D.names_of_length(requests, model, ["line_id"], "name_length", seed, method=method).select("line_id", "name_length", "name")
 
 
-def generate_names(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED) -> DataFrame:
+def generate_names(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, method: str = "auto") -> DataFrame:
     """One invented town name per line request: a stored-name length, then weighted characters."""
     lengths = D.length_model(read_table(spark, data_dir, "address_book"))
     chars = D.char_model(_weights(spark, data_dir), CHAR)
-    return D.generate_names(_lines(spark, data_dir), lengths, chars, ["line_id"], seed).select("line_id", "name")
+    return D.generate_names(_lines(spark, data_dir), lengths, chars, ["line_id"], seed, method=method).select("line_id", "name")
 
 
 def random_address_rows(spark: SparkSession, data_dir: str, k: int = 1, seed: int = D.DEFAULT_SEED) -> DataFrame:

@@ -22,3 +22,8 @@ def test_prefecture_counts_aggregate_before_the_shuffle(spark, sf001):
 def test_lookup_is_a_broadcast_equi_join(spark, sf001):
     p = plan(sampling.weighted_char(spark, sf001))
     assert "BroadcastHashJoin" in p and "NestedLoop" not in p and "Python" not in p
+
+
+def test_join_form_names_stay_in_the_jvm(spark, sf001):
+    p = plan(sampling.generate_names(spark, sf001, method="join"))
+    assert "BroadcastHashJoin" in p and "Python" not in p and "Arrow" not in p

@@ -144,3 +144,12 @@ def test_lookups_match_reference_sql(spark, sf001, job, sql):
     want, cols = duckdb_query(sf001, sql)
     assert df.columns == cols
     assert multiset(df.collect()) == multiset(want)
+
+
+def test_arrow_and_join_forms_agree(spark, tables, sf001):
+    for folder in (tables, sf001):
+        arrow = {tuple(r) for r in P.generate_names(spark, folder, seed=21, method="arrow").collect()}
+        join = {tuple(r) for r in P.generate_names(spark, folder, seed=21, method="join").collect()}
+        assert arrow == join
+    fixed_arrow = {tuple(r) for r in P.fixed_length_names(spark, tables, seed=8, method="arrow").collect()}
+    assert fixed_arrow == {tuple(r) for r in P.fixed_length_names(spark, tables, seed=8, method="join").collect()}
