@@ -29,3 +29,9 @@ def uniform_below(hash_col: Column, total) -> Column:
     """Map a 64-bit hash onto ``[0, total)``."""
     bound = total if isinstance(total, Column) else F.lit(int(total)).cast("long")
     return F.pmod(hash_col, bound)
+
+
+def int_div(col: Column, divisor: int) -> Column:
+    """Floor division of a long column by a positive constant, exact in integers."""
+    d = F.lit(int(divisor)).cast("long")
+    return F.try_divide(col - F.pmod(col, d), d).cast("long")

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyphdraw.functions.hashing import int_div
+
 # Broadcast a model only when it has at most this many bucket rows; the
 # bucketed copy of a model has at most twice as many rows as values, so the
 # whole Unicode alphabet (1,114,112 code points) fits under it.
@@ -39,11 +41,6 @@ def sampling_intervals(freq: DataFrame, value_col: str, value_order=None) -> Dat
     return freq.withColumn("hi", F.sum("frequency").over(w).cast("long")).withColumn("lo", (F.col("hi") - F.col("frequency")).cast("long"))
 
 
-def _div(col, width: int):
-    """Integer division of a non-negative long column by a positive constant."""
-    return F.try_divide(col - F.pmod(col, F.lit(int(width))), F.lit(int(width))).cast("long")
-
-
 @dataclass
 class IntervalModel:
     """A materialised interval table with its row count and total mass."""
@@ -58,8 +55,8 @@ class IntervalModel:
 
     def bucketed(self) -> DataFrame:
         """One copy of every interval per bucket it overlaps."""
-        first = _div(F.col("lo"), self.width)
-        last = _div(F.col("hi") - 1, self.width)
+        first = int_div(F.col("lo"), self.width)
+        last = int_div(F.col("hi") - 1, self.width)
         return self.table.where(F.col("hi") > F.col("lo")).withColumn("bucket", F.explode(F.sequence(first, last)))
 
     @property
@@ -100,7 +97,7 @@ def lookup(draws: DataFrame, model: IntervalModel, u_col: str = "u", keep_bounds
     buckets = model.bucketed()
     if model.broadcastable:
         buckets = F.broadcast(buckets)
-    keyed = draws.withColumn("bucket", _div(F.col(u_col), model.width))
+    keyed = draws.withColumn("bucket", int_div(F.col(u_col), model.width))
     joined = keyed.join(
         buckets,
         (keyed["bucket"] == buckets["bucket"]) & (keyed[u_col] >= buckets["lo"]) & (keyed[u_col] < buckets["hi"]),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphdraw.functions.hashing import int_div
 from glyphdraw.functions.timeparse import parse_request_time, response_key, utf8_or_null
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -50,6 +51,11 @@ def distinct_valid(records: DataFrame, extra=("timestamp", "key")) -> DataFrame:
     return timed.select(*RECORD_ID, "requested_at", *extra).distinct()
 
 
+def slot_of(ts, slide_seconds: int):
+    """Number of the slide slot holding ``ts`` (slots start at multiples of the slide since the epoch)."""
+    return int_div(F.unix_micros(ts), slide_seconds * 1_000_000)
+
+
 def window_counts(records: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
     """Distinct valid records and distinct non-null client keys per sliding window of record time.
 
@@ -61,12 +67,17 @@ def window_counts(records: DataFrame, size_seconds: int = 60, slide_seconds: int
     """
     if size_seconds % slide_seconds:
         raise ValueError("the window size must be a multiple of the slide")
-    per = size_seconds // slide_seconds
-    step = slide_seconds * 1_000_000
     timed = with_request_time(records).where(F.col("requested_at").isNotNull())
-    slot = F.floor(F.unix_micros(F.col("timestamp")) / F.lit(step)).alias("slot")
+    slot = slot_of(F.col("timestamp"), slide_seconds).alias("slot")
     distinct = timed.select(slot, "key", *RECORD_ID).distinct()
     per_slot = distinct.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n"))
+    return window_counts_from_slots(per_slot, size_seconds, slide_seconds)
+
+
+def window_counts_from_slots(per_slot: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
+    """Window counts from ``(slot, key, n)``: distinct valid records per slide slot and client."""
+    per = size_seconds // slide_seconds
+    step = slide_seconds * 1_000_000
     spread = per_slot.select(F.explode(F.sequence(F.col("slot") - (per - 1), F.col("slot"))).alias("w"), "key", "n")
     per_client = spread.groupBy("w", "key").agg(F.sum("n").alias("n"))
     windows = per_client.groupBy("w").agg(F.sum("n").cast("long").alias("requests"), F.count("key").alias("clients"))

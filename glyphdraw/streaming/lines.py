@@ -61,11 +61,12 @@ def answer_lines(lines: DataFrame, lengths, chars, table: str, checkpoint: str,
 def line_name_stream(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, sender=None, trigger: dict | None = None, socket: tuple | None = None) -> DataFrame:
     """Answer every line of ``line_requests`` (or of a ``(host, port)`` socket) with a name and a newline.
 
-    Returns the stored responses.  ``sender`` (for example a ``LineSender``)
-    also sends each batch's response lines out.
+    Micro-batches run every 2 seconds (``trigger``); the call returns the
+    stored responses once everything available is answered.  ``sender`` (for
+    example a ``LineSender``) also sends each batch's response lines out.
     """
     target = output or new_work_dir(spark, "line_name_stream")
     lengths, chars = name_models(spark, data_dir)
     lines = read_socket_lines(spark, *socket) if socket else stream_table(spark, data_dir, "line_requests")
-    answer_lines(lines, lengths, chars, f"{target}/responses", f"{target}/checkpoint", seed, sender, trigger)
+    answer_lines(lines, lengths, chars, f"{target}/responses", f"{target}/checkpoint", seed, sender, trigger or SERVICE_TRIGGER)
     return read_batches(spark, f"{target}/responses", LINE_RESPONSE_SCHEMA)

@@ -50,9 +50,9 @@ def distinct_records(records: DataFrame, dedupe_horizon: str | None = None) -> D
 
 
 def valid_request_stream(records: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """Distinct valid records: identity, record time and ``requested_at``."""
+    """Distinct valid records: identity, record time, client key and ``requested_at``."""
     timed = with_request_time(records).where(F.col("requested_at").isNotNull())
-    return distinct_records(timed.select(*RECORD_ID, "timestamp", "requested_at"), dedupe_horizon)
+    return distinct_records(timed.select(*RECORD_ID, "timestamp", "key", "requested_at"), dedupe_horizon)
 
 
 def name_models(spark: SparkSession, data_dir: str) -> tuple[D.IntervalModel, D.IntervalModel]:
@@ -139,6 +139,34 @@ def answer_stream(
     return run(valid.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 
 
+def window_count_stream(records: DataFrame, table: str, checkpoint: str, size_seconds: int = 60, slide_seconds: int = 10, dedupe_horizon: str | None = None, trigger: dict | None = None, wait: bool = True):
+    """Keep sliding-window request counts of a record stream in ``table``.
+
+    The state holds per-(slide slot, client) counts of distinct valid records
+    with no watermark, so a record counts however late it arrives; each
+    micro-batch recomputes the windows from the complete slot counts (one
+    row per slot and client) and replaces the table.
+    """
+    from glyphdraw.operators.requests import slot_of, window_counts_from_slots
+
+    valid = valid_request_stream(records, dedupe_horizon)
+    slots = valid.groupBy(slot_of(F.col("timestamp"), slide_seconds).alias("slot"), F.col("key")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        window_counts_from_slots(batch, size_seconds, slide_seconds).write.mode("overwrite").parquet(table)
+
+    return run(slots.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger, wait)
+
+
+def streaming_request_window_counts(spark: SparkSession, data_dir: str, output: str | None = None, kafka_source: dict | None = None) -> DataFrame:
+    """Sliding-window counts of valid requests kept by a stream; returns the published table."""
+    target = output or new_work_dir(spark, "request_window_counts")
+    window_count_stream(request_records(spark, data_dir, kafka_source), f"{target}/windows", f"{target}/checkpoint")
+    return spark.read.parquet(f"{target}/windows")
+
+
 def keyed_name_responses(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, dedupe_horizon: str | None = None, kafka_source: dict | None = None, kafka_sink: dict | None = None) -> DataFrame:
     """Answer every distinct valid request record with one invented name keyed by the requested time."""
     target = output or new_work_dir(spark, "keyed_name_responses")
@@ -166,13 +194,14 @@ def keyed_name_stream(
     seed: int = D.DEFAULT_SEED,
     output: str | None = None,
     kafka: dict | None = None,
-    console_rows: int = 0,
+    console_rows: int = 10_000,
     kafka_source: dict | None = None,
 ) -> DataFrame:
     """Answer valid timestamp requests with names, at most ``cap`` over the query's life, to a topic and a console.
 
     The response topic is a Kafka topic when ``kafka`` is given and a table
-    under ``output`` in any case; the console shows the same rows.
+    under ``output`` in any case; the console shows the same rows (up to
+    ``console_rows`` per micro-batch).
     """
     target = output or new_work_dir(spark, "keyed_name_stream")
     lengths, chars = name_models(spark, data_dir)

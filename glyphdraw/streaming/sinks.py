@@ -28,11 +28,21 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
-    """Start a stream writer on ``checkpoint``; by default drain what is available and stop."""
+    """Start a stream writer on ``checkpoint``.
+
+    By default the query drains what is available and stops.  With a
+    ``processingTime`` trigger and ``wait`` the query runs its timed
+    micro-batches until everything available is processed, then stops; with
+    ``wait=False`` the running query is returned (a service).
+    """
     trig = trigger if trigger is not None else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
     if wait:
-        query.awaitTermination()
+        if "processingTime" in trig:
+            query.processAllAvailable()
+            query.stop()
+        else:
+            query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
     return query

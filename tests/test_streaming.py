@@ -160,3 +160,17 @@ def test_lines_without_ids_get_distinct_ids(spark):
     batch = spark.createDataFrame([("a",), ("a",), ("",)], "value string")
     ids = [r.line_id for r in lines.with_line_ids(batch, 3).collect()]
     assert len(set(ids)) == 3
+
+
+def test_streaming_window_counts_equal_batch_with_late_records(spark, data_dir, tmp_path):
+    from glyphdraw.plans.requests import request_window_counts
+
+    out = str(tmp_path / "win")
+    append(spark, data_dir, "name_requests", records(range(0, 40, 3)) + records(range(2)), RECORD_SCHEMA)
+    S.streaming_request_window_counts(spark, data_dir, output=out)
+    # A second file holds a record hours older than everything before it.
+    late = records([-300]) + records(range(40, 50))
+    append(spark, data_dir, "name_requests", late, RECORD_SCHEMA)
+    got = {tuple(r) for r in S.streaming_request_window_counts(spark, data_dir, output=out).collect()}
+    want = {tuple(r) for r in request_window_counts(spark, data_dir).collect()}
+    assert got == want and any(r[0] < T0 for r in got)
