@@ -56,25 +56,29 @@ def _expand_members(batches):
 
 
 def _split_lines(data: bytes) -> tuple[list, list]:
-    """Lines of a member split at LF (CRLF loses its CR); undecodable lines become None."""
+    """Lines of a member split at CRLF or LF; undecodable lines become None.
+
+    A carriage return counts as part of a line end only right before a line
+    feed.  In CP932 the bytes 0x0A and 0x0D never occur inside a two-byte
+    character, so splitting bytes and splitting text agree.
+    """
+    if data.endswith(b"\n"):
+        data = data[:-1]
+        if data.endswith(b"\r"):
+            data = data[:-1]
     try:
-        texts = data.decode(CSV_ENCODING).split("\n")
-        ok = [True] * len(texts)
+        lines = data.decode(CSV_ENCODING).replace("\r\n", "\n").split("\n")
+        return lines, [True] * len(lines)
     except UnicodeDecodeError:
-        texts, ok = [], []
-        for raw in data.split(b"\n"):
+        lines, ok = [], []
+        for raw in data.replace(b"\r\n", b"\n").split(b"\n"):
             try:
-                texts.append(raw.decode(CSV_ENCODING))
+                lines.append(raw.decode(CSV_ENCODING))
                 ok.append(True)
             except UnicodeDecodeError:
-                texts.append(None)
+                lines.append(None)
                 ok.append(False)
-    lines = [t[:-1] if t is not None and t.endswith("\r") else t for t in texts]
-    # A final newline ends the last line rather than starting an empty one.
-    if lines and lines[-1] == "" and data.endswith(b"\n"):
-        lines.pop()
-        ok.pop()
-    return lines, ok
+        return lines, ok
 
 
 def _line_frame(archive, fetched, member, start, lines, ok, error=None) -> pd.DataFrame:

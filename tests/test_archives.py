@@ -53,7 +53,7 @@ def bad_crc_zip():
 
 A1_OLD = make_zip([("a_0.csv", cp932(GOOD)), ("readme.txt", b"hello")])
 A1_NEW = make_zip([("a_0.csv", cp932(GOOD[:3], "\n")), ("a_1.CSV", cp932(GOOD[3:5])), ("readme.txt", b"hello")])
-A2 = make_zip([("b_0.csv", cp932(GOOD[:2]) + b"\x82\xff\xff\r\n" + cp932(GOOD[2:3], trailing=False))])
+A2 = make_zip([("b_0.csv", cp932(GOOD[:2]) + b"\x82\xff\xff\r\n" + cp932(GOOD[2:3], trailing=False) + b"\r")])
 TRUNCATED = A1_OLD[: len(A1_OLD) // 2]
 ARCHIVES = [
     ("a.zip", T[0], A1_OLD),
@@ -93,10 +93,12 @@ def brute_lines(downloads):
             if not name.lower().endswith(".csv"):
                 continue
             parts = data.split(b"\n")
+            ended = [True] * (len(parts) - 1) + [False]
             if parts and parts[-1] == b"":
                 parts.pop()
-            for n, raw in enumerate(parts, 1):
-                raw = raw[:-1] if raw.endswith(b"\r") else raw
+                ended.pop()
+            for n, (raw, has_lf) in enumerate(zip(parts, ended), 1):
+                raw = raw[:-1] if has_lf and raw.endswith(b"\r") else raw
                 try:
                     text = raw.decode("cp932")
                 except UnicodeDecodeError:
