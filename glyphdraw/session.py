@@ -13,11 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings every job relies on: UTC timestamps, Java charset names
-# such as windows-31j for decode(), and adaptive execution.
+# Session settings every job relies on: UTC timestamps and adaptive execution
+# (runtime partition coalescing and skew splitting).
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
