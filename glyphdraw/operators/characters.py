@@ -1,9 +1,11 @@
 """Character counting, running totals and rankings.
 
-Counting explodes code points and runs a hash aggregate whose map-side
-partial aggregation collapses every character to one row per task before the
-shuffle, so a character that makes up a third of all text costs no more than
-a rare one.  The distribution that comes out has one row per distinct code
+Counting first collapses equal texts to ``(text, rows)`` with a map-side
+combined aggregate, then explodes the code points of each distinct text once
+and sums the row counts per character, again combined map-side.  Town names
+repeat heavily, so far fewer characters are exploded than stored, and a
+character (or a text) that makes up a third of all rows costs no more than a
+rare one: every shuffle carries at most one row per distinct key and task.  The distribution that comes out has one row per distinct code
 point (at most 1,114,112), so the windows that rank it or accumulate it over
 the whole alphabet run on a table whose size is bounded by Unicode, never by
 the corpus.
@@ -38,9 +40,18 @@ def char_occurrences(df: DataFrame, text_col: str, char_col: str = "ch", keep: S
 
 
 def char_counts(df: DataFrame, text_col: str, char_col: str = "ch", keys: Sequence[str] = ()) -> DataFrame:
-    """``(keys..., char_col, frequency)``: occurrences of each code point of ``text_col``."""
-    occ = char_occurrences(df, text_col, char_col, keep=keys)
-    return occ.groupBy(*keys, char_col).agg(F.count(F.lit(1)).alias("frequency"))
+    """``(keys..., char_col, frequency)``: occurrences of each code point of ``text_col``.
+
+    A stream allows one aggregation, so a streaming input is counted in one
+    level (explode every row, then aggregate per character).
+    """
+    text = F.col(text_col)
+    if df.isStreaming:
+        occ = char_occurrences(df, text_col, char_col, keep=keys)
+        return occ.groupBy(*keys, char_col).agg(F.count(F.lit(1)).alias("frequency"))
+    texts = df.where(counted(text)).groupBy(*keys, text_col).agg(F.count(F.lit(1)).alias("_rows"))
+    occ = texts.select(*keys, F.explode(split_chars(text)).alias(char_col), "_rows")
+    return occ.groupBy(*keys, char_col).agg(F.sum("_rows").cast("long").alias("frequency"))
 
 
 def multi_column_char_counts(df: DataFrame, columns: Sequence[str], name_col: str = "column_name", char_col: str = "ch") -> DataFrame:
@@ -110,18 +121,21 @@ def coverage_prefix(freq: DataFrame, char_col: str, coverage: float) -> DataFram
 def text_summary(df: DataFrame, text_col: str) -> DataFrame:
     """Rows counted and skipped, characters, alphabet size and astral characters of one text column.
 
-    One scan and one shuffle: every row explodes into its characters (a null
-    or empty text into a single row without a character), a per-character
-    aggregate keeps occurrence and row counters, and the final one-row
-    aggregate runs over that alphabet-sized table.
+    Equal texts are collapsed first; each distinct text explodes into its
+    characters (a null or empty text into a single row without a
+    character), a per-character aggregate keeps occurrence and row counters
+    weighted by the text's row count, and the final one-row aggregate runs
+    over that alphabet-sized table.
     """
     text = F.col(text_col)
-    rows = df.select(text.alias("t"), F.posexplode_outer(split_chars(text)).alias("pos", "ch"))
+    texts = df.groupBy(text.alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    rows = texts.select("t", "n", F.posexplode_outer(split_chars(F.col("t"))).alias("pos", "ch"))
+    n = F.col("n")
     per_char = rows.groupBy("ch").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("pos") == 0).alias("first_chars"),
-        F.count_if(F.col("t").isNull()).alias("nulls"),
-        F.count_if(F.col("ch").isNull() & F.col("t").isNotNull()).alias("empties"),
+        F.sum(n).alias("rows"),
+        F.sum(F.when(F.col("pos") == 0, n)).alias("first_chars"),
+        F.sum(F.when(F.col("t").isNull(), n)).alias("nulls"),
+        F.sum(F.when(F.col("ch").isNull() & F.col("t").isNotNull(), n)).alias("empties"),
     )
     chars = F.col("ch").isNotNull()
     out = per_char.agg(
