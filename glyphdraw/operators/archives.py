@@ -27,19 +27,21 @@ def member_changes(members: DataFrame) -> DataFrame:
 
     ``added`` when the previous download lacks it (or there is none),
     ``changed`` when its bytes differ, ``same`` otherwise.  Downloads are
-    numbered per archive; a member's previous row is in the previous download
-    exactly when its number is one less, so one pass with two windows over
-    digests answers it.
+    numbered within their archive on the download table (one row per
+    download); each member row then finds its predecessor by an equi-join on
+    ``(archive, member, number - 1)``, so no archive or member with a large
+    history is ever gathered into one task.
     """
     digests = members.select(
         "archive", "fetched_at", "member", F.sha2("content", 256).alias("sha"), F.octet_length("content").cast("long").alias("size")
     )
-    numbered = digests.withColumn("n", F.dense_rank().over(Window.partitionBy("archive").orderBy("fetched_at")))
-    history = Window.partitionBy("archive", "member").orderBy("fetched_at")
-    withprev = numbered.withColumn("prev_n", F.lag("n").over(history)).withColumn("prev_sha", F.lag("sha").over(history))
-    present_before = F.col("prev_n").isNotNull() & (F.col("prev_n") == F.col("n") - 1)
-    status = F.when(~present_before, "added").when(F.col("prev_sha") != F.col("sha"), "changed").otherwise("same")
-    return withprev.select("archive", "fetched_at", "member", status.alias("status"), "size")
+    downloads = digests.select("archive", "fetched_at").distinct()
+    numbered = downloads.withColumn("n", F.row_number().over(Window.partitionBy("archive").orderBy("fetched_at")))
+    current = checked_join(digests, numbered, ["archive", "fetched_at"])
+    previous = current.select("archive", "member", (F.col("n") + 1).alias("n"), F.col("sha").alias("prev_sha"))
+    both = current.join(previous, ["archive", "member", "n"], "left")
+    status = F.when(F.col("prev_sha").isNull(), "added").when(F.col("prev_sha") != F.col("sha"), "changed").otherwise("same")
+    return both.select("archive", "fetched_at", "member", status.alias("status"), "size")
 
 
 def refresh_plan(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -54,22 +56,24 @@ def refresh_plan(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def refresh_folder(members: DataFrame, stored: DataFrame) -> DataFrame:
     """Final folder after applying every readable download in ``fetched_at`` order.
 
-    The stored files enter as step 0 of each member's history, followed by
-    its applied downloads; a step writes when the state before it is missing
-    or holds other bytes.  The window and the aggregate share one shuffle by
-    member, and the newest bytes ride along in the aggregate.  Nothing is
-    deleted: a stored file in no download keeps its bytes with
-    ``written = false``.
+    Applying versions ``b1..bk`` of a member in order to a folder holding
+    ``b0`` writes at step ``i`` when ``bi`` differs from the state before it,
+    so nothing is written exactly when the folder held the member and every
+    applied version equals the stored bytes.  That makes ``written`` a plain
+    aggregate over digests (combined map-side, so a member present in a
+    third of all downloads costs one row per task); the newest applied bytes
+    are then fetched by a join on unique keys.  Nothing is deleted: a stored
+    file in no download keeps its bytes with ``written = false``.
     """
-    start = stored.select(
-        "member", F.lit(0).alias("applied"), F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("archive"), "content"
-    )
-    steps = members.select("member", F.lit(1).alias("applied"), "fetched_at", "archive", "content").unionByName(start)
-    steps = steps.withColumn("sha", F.sha2("content", 256))
-    order = Window.partitionBy("member").orderBy("applied", "fetched_at", "archive")
-    steps = steps.withColumn("prev_sha", F.lag("sha").over(order))
-    wrote = (F.col("applied") == 1) & (F.col("prev_sha").isNull() | (F.col("prev_sha") != F.col("sha")))
-    return steps.groupBy("member").agg(
-        F.max_by("content", F.struct("applied", "fetched_at", "archive")).alias("content"),
-        F.max(wrote).alias("written"),
+    digests = members.select("member", "archive", "fetched_at", F.sha2("content", 256).alias("sha"))
+    stored_sha = stored.select("member", F.sha2("content", 256).alias("stored_sha"))
+    steps = checked_join(digests, stored_sha, "member", "left")
+    differs = F.col("stored_sha").isNull() | (F.col("sha") != F.col("stored_sha"))
+    summary = steps.groupBy("member").agg(
+        F.max(differs).alias("written"),
+        F.max(F.struct("fetched_at", "archive")).alias("newest"),
     )
+    newest = summary.select("member", "written", F.col("newest.archive").alias("archive"), F.col("newest.fetched_at").alias("fetched_at"))
+    latest = checked_join(members.select("member", "archive", "fetched_at", "content"), newest, ["member", "archive", "fetched_at"])
+    untouched = stored.join(summary.select("member"), "member", "left_anti").select("member", "content", F.lit(False).alias("written"))
+    return latest.select("member", "content", "written").unionByName(untouched)
