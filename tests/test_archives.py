@@ -214,3 +214,27 @@ def test_shared_archives_match_python_reading(spark, sf001):
     members = rsorted((r.archive, r.fetched_at, r.member) for r in P.zip_members(spark, sf001).collect())
     assert members == rsorted((a, t, m) for (a, t), ms in downloads.items() if ms for m, _ in ms)
     assert {(r.archive, r.fetched_at) for r in P.unreadable_downloads(spark, sf001).collect()} == {k for k, v in downloads.items() if v is None}
+
+
+def test_shared_archive_history_matches_sequential_application(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    downloads = readable_downloads(_shared_rows(sf001))
+    want_changes, previous = set(), {}
+    for (a, t), ms in sorted(downloads.items()):
+        if ms is None:
+            continue
+        before = dict(previous[a]) if a in previous else None
+        for m, c in ms:
+            status = "added" if before is None or m not in before else ("changed" if before[m] != c else "same")
+            want_changes.add((a, t, m, status, len(c)))
+        previous[a] = ms
+    got = {(r.archive, r.fetched_at, r.member, r.status, r.size) for r in P.member_changes(spark, sf001).collect()}
+    assert got == want_changes
+
+    folder = {r["member"]: [r["content"], False] for r in pq.read_table(f"{sf001}/stored_members.parquet").to_pylist()}
+    for (a, t), ms in sorted(downloads.items(), key=lambda kv: (kv[0][1], kv[0][0])):
+        for m, c in ms or []:
+            folder[m] = [c, True] if m not in folder or folder[m][0] != c else [c, folder[m][1]]
+    got = {r.member: (bytes(r.content), r.written) for r in P.archive_refresh(spark, sf001, output=str(tmp_path / "f")).collect()}
+    assert got == {m: (c, w) for m, (c, w) in folder.items()}
