@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.functions.chisq import chi_square_p_value
 from glyphdraw.operators import draws as D
-from glyphdraw.operators.intervals import build_model, lookup
+from glyphdraw.operators.intervals import lookup
 from glyphdraw.operators.thresholds import char_at_threshold as threshold_lookup
 from glyphdraw.operators.thresholds import running_total_model
 from glyphdraw.sources.tables import read_table

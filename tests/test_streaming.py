@@ -5,7 +5,6 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from glyphdraw.operators import draws as D
 from glyphdraw.operators.requests import RECORD_ID, with_request_time
 from glyphdraw.streaming import counts, lines, live
 from glyphdraw.streaming import requests as S
