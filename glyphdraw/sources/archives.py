@@ -2,8 +2,9 @@
 
 Python runs only what the JVM has no function for: opening a ZIP and
 decoding CP932 with per-line error detection.  Each download is one row, so
-downloads spread over tasks like any other rows; a task holds one archive at
-a time and yields its members (or lines, in chunks) as it goes.  Parsing the
+downloads spread over tasks like any other rows; a task checks one archive's
+checksums, then reads and yields its members (or their lines, in chunks) one
+at a time.  Parsing the
 CSV fields of the decoded lines happens afterwards in Spark (``from_csv``).
 
 Timestamps cross into Python as epoch microseconds and come back unchanged.
@@ -32,11 +33,24 @@ CSV_ENCODING = "cp932"
 LINE_CHUNK = 50_000
 
 
-def _open_members(blob: bytes) -> list[tuple[str, bytes]]:
-    """All non-directory members with their bytes; raises if any member is unreadable."""
-    with zipfile.ZipFile(io.BytesIO(blob)) as z:
-        # ZipFile.read verifies every member's CRC-32.
-        return [(info.filename, z.read(info)) for info in z.infolist() if not info.is_dir()]
+def _verified(blob: bytes):
+    """Open a ZIP and check every member's CRC-32; raises if the download is unreadable.
+
+    Members are then read one at a time, so a task holds one member's bytes,
+    not the whole archive's.
+    """
+    z = zipfile.ZipFile(io.BytesIO(blob))
+    bad = z.testzip()
+    if bad is not None:
+        z.close()
+        raise zipfile.BadZipFile(f"bad CRC-32 for member {bad!r}")
+    return z
+
+
+def _members(z: zipfile.ZipFile):
+    for info in z.infolist():
+        if not info.is_dir():
+            yield info.filename, z.read(info)
 
 
 def _member_frame(rows: list) -> pd.DataFrame:
@@ -47,12 +61,13 @@ def _expand_members(batches):
     for pdf in batches:
         for archive, fetched, blob in zip(pdf["archive"], pdf["fetched_us"], pdf["content"]):
             try:
-                members = _open_members(bytes(blob))
+                z = _verified(bytes(blob))
             except Exception as exc:  # an unreadable download is reported, not fatal
                 yield _member_frame([(archive, fetched, None, None, f"{type(exc).__name__}: {exc}"[:500])])
                 continue
-            if members:
-                yield _member_frame([(archive, fetched, name, data, None) for name, data in members])
+            with z:
+                for name, data in _members(z):
+                    yield _member_frame([(archive, fetched, name, data, None)])
 
 
 def _split_lines(data: bytes) -> tuple[list, list]:
@@ -100,16 +115,17 @@ def _expand_lines(batches):
     for pdf in batches:
         for archive, fetched, blob in zip(pdf["archive"], pdf["fetched_us"], pdf["content"]):
             try:
-                members = _open_members(bytes(blob))
+                z = _verified(bytes(blob))
             except Exception as exc:  # an unreadable download is reported, not fatal
                 yield _line_frame(archive, fetched, None, 0, [None], [False], f"{type(exc).__name__}: {exc}"[:500])
                 continue
-            for name, data in members:
-                if not name.lower().endswith(".csv"):
-                    continue
-                lines, ok = _split_lines(data)
-                for start in range(0, len(lines), LINE_CHUNK):
-                    yield _line_frame(archive, fetched, name, start, lines[start : start + LINE_CHUNK], ok[start : start + LINE_CHUNK])
+            with z:
+                for info in z.infolist():
+                    if info.is_dir() or not info.filename.lower().endswith(".csv"):
+                        continue
+                    lines, ok = _split_lines(z.read(info))
+                    for start in range(0, len(lines), LINE_CHUNK):
+                        yield _line_frame(archive, fetched, info.filename, start, lines[start : start + LINE_CHUNK], ok[start : start + LINE_CHUNK])
 
 
 def _to_python(downloads: DataFrame) -> DataFrame:
