@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyphdraw.operators.intervals import materialize
 from glyphdraw.operators.joins import checked_join
 
 
@@ -30,14 +31,20 @@ def member_changes(members: DataFrame) -> DataFrame:
     numbered within their archive on the download table (one row per
     download); each member row then finds its predecessor by an equi-join on
     ``(archive, member, number - 1)``, so no archive or member with a large
-    history is ever gathered into one task.
+    history is ever gathered into one task.  The digests (no bytes) are
+    written once, since both join sides and the size check read them.
     """
-    digests = members.select(
-        "archive", "fetched_at", "member", F.sha2("content", 256).alias("sha"), F.octet_length("content").cast("long").alias("size")
+    digests = materialize(
+        members.select(
+            "archive", "fetched_at", "member", F.sha2("content", 256).alias("sha"), F.octet_length("content").cast("long").alias("size")
+        ),
+        "member_digests",
     )
     downloads = digests.select("archive", "fetched_at").distinct()
     numbered = downloads.withColumn("n", F.row_number().over(Window.partitionBy("archive").orderBy("fetched_at")))
-    current = checked_join(digests, numbered, ["archive", "fetched_at"])
+    # The download table is small and its size is known from the written
+    # digests, so adaptive execution broadcasts it when it fits.
+    current = digests.join(numbered, ["archive", "fetched_at"])
     previous = current.select("archive", "member", (F.col("n") + 1).alias("n"), F.col("sha").alias("prev_sha"))
     both = current.join(previous, ["archive", "member", "n"], "left")
     status = F.when(F.col("prev_sha").isNull(), "added").when(F.col("prev_sha") != F.col("sha"), "changed").otherwise("same")
