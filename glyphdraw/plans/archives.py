@@ -13,7 +13,7 @@ from glyphdraw.operators.intervals import materialize
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources import archives as Z
 from glyphdraw.sources import csv_lines as L
-from glyphdraw.sources.tables import read_table
+from glyphdraw.sources.tables import read_table, replace_table
 
 LINE_KEYS = ("archive", "fetched_at", "member", "line_no")
 
@@ -96,27 +96,28 @@ def _load_latest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     return parsed
 
 
-def address_load(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None) -> DataFrame:
+def address_load(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None, table=None) -> DataFrame:
     """Load the latest download of every archive into the stored address table, stamped ``as_of``.
 
-    The table at ``<output>/address_book`` is replaced; unreadable archives
-    and lines without seven fields go to ``quarantine_archives`` and
-    ``quarantine_lines`` beside it.
+    The address table — ``table`` (a folder or a database table
+    ``{"url", "table", "properties"}``), by default ``<output>/address_book``
+    — is replaced and read back; unreadable archives and lines without seven
+    fields go to ``quarantine_archives`` and ``quarantine_lines`` under
+    ``output``.
     """
     target = output or new_work_dir(spark, "address_load")
     parsed = _load_latest(spark, data_dir, target)
     rows = L.address_rows(parsed, LINE_KEYS).select(*L.ADDRESS_FIELDS, _as_of(as_of).alias("last_update"))
-    rows.write.mode("overwrite").parquet(f"{target}/address_book")
-    return spark.read.parquet(f"{target}/address_book")
+    return replace_table(rows, table or f"{target}/address_book")
 
 
-def frequency_snapshot(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None) -> DataFrame:
+def frequency_snapshot(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None, table=None) -> DataFrame:
     """Character counts of town names in the latest downloads, stored with the run date.
 
-    The snapshot at ``<output>/snapshot`` is replaced and read back.
+    The snapshot — ``table`` (a folder or a database table), by default
+    ``<output>/snapshot`` — is replaced and read back.
     """
     target = output or new_work_dir(spark, "frequency_snapshot")
     parsed = _load_latest(spark, data_dir, target)
     counts = char_counts(L.address_rows(parsed, LINE_KEYS), "machi_jp", "machi_jp_char")
-    counts.select("machi_jp_char", "frequency", _as_of(as_of).alias("date")).write.mode("overwrite").parquet(f"{target}/snapshot")
-    return spark.read.parquet(f"{target}/snapshot")
+    return replace_table(counts.select("machi_jp_char", "frequency", _as_of(as_of).alias("date")), table or f"{target}/snapshot")

@@ -161,18 +161,19 @@ def sampling_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the published distribution --------------------------------------------
 
 
-def char_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def char_distribution(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """Count all town-name characters and publish the distribution with running totals.
 
-    The distribution replaces the table at ``output`` (a fresh folder under the
-    checkpoint root when not given) and is read back from there; the job fails
-    when the stored total differs from the largest stored running total.
+    The distribution replaces the table at ``output`` — a folder, or a
+    database table ``{"url", "table", "properties"}`` — (a fresh folder under
+    the checkpoint root when not given) and is read back from there; the job
+    fails when the stored total differs from the largest stored running total.
     """
     from glyphdraw.session import new_work_dir
+    from glyphdraw.sources.tables import replace_table
 
     target = output or new_work_dir(spark, "char_distribution")
-    char_distribution_table(_names(spark, data_dir)).write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
+    stored = replace_table(char_distribution_table(_names(spark, data_dir)), target)
     check = stored.agg(F.sum("frequency").alias("total"), F.max("cumsum_frequency").alias("top")).first()
     if check["total"] != check["top"]:
         raise ValueError(f"stored distribution is inconsistent: total {check['total']} != largest running total {check['top']}")

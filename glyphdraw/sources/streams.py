@@ -61,6 +61,14 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
 
 
+def start_console(stream: DataFrame, num_rows: int = 10_000, checkpoint: str | None = None, output_mode: str = "append"):
+    """Show a stream's rows on the console, up to ``num_rows`` per micro-batch."""
+    writer = stream.writeStream.format("console").option("numRows", int(num_rows)).option("truncate", "false").outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 class LineSender:
     """Sends the binary ``response`` column of a batch as lines, one connection per partition.
 

@@ -15,3 +15,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` (column pruning and filters reach the scan)."""
     configure(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def replace_table(df: DataFrame, target) -> DataFrame:
+    """Replace a stored table with ``df`` and return the stored table, read back.
+
+    ``target`` is a folder (Parquet) or a database table given as
+    ``{"url": ..., "table": ..., "properties": {...}}`` (JDBC, dropped and
+    recreated).  Reading back returns what was stored, not the plan that
+    produced it, so later steps do not recompute the job.
+    """
+    spark = df.sparkSession
+    if isinstance(target, dict):
+        from glyphdraw.sources import jdbc
+
+        props = target.get("properties") or {}
+        jdbc.overwrite_table(df, target["url"], target["table"], props)
+        back = jdbc.read_table(spark, target["url"], target["table"], props)
+        upper = {c.upper(): c for c in back.columns}
+        return back.select(*[back[upper.get(c.upper(), c)].alias(c) for c in df.columns])
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
