@@ -36,13 +36,14 @@ WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key,
                   {REQUEST_TIME.format(v=_VALUE_TEXT)} AS requested_at
            FROM name_requests),
 v AS (SELECT * FROM r WHERE requested_at IS NOT NULL),
-w AS (SELECT v.*, to_timestamp(((epoch_ms("timestamp") // 10000) * 10 - 10 * k)::DOUBLE) AS window_start
+w AS (SELECT v.*, (epoch_us("timestamp") // 10000000 - k) * 10000000 AS start_us
       FROM v, range(0, 6) AS s(k))
-SELECT window_start::TIMESTAMPTZ AS window_start, (window_start + INTERVAL 60 SECOND)::TIMESTAMPTZ AS window_end,
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 60000000) AS window_end,
        CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT key) AS BIGINT) AS clients
-FROM w GROUP BY window_start
+FROM w GROUP BY start_us
 """
 
 DISTINCT_REQUEST_RECORDS = """
-SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM name_requests
+SELECT DISTINCT key, value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp", "timestampType"
+FROM name_requests
 """
