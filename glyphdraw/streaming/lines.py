@@ -7,7 +7,7 @@ are UTF-8 names followed by one newline byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.text import utf8_line
@@ -22,13 +22,12 @@ SERVICE_TRIGGER = {"processingTime": "2 seconds"}
 
 
 def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Identify lines that arrive without an id by batch, text and occurrence.
+    """Identify lines that arrive without an id (a socket) by batch and arrival position.
 
-    Identical lines in one batch get different occurrence numbers, so they
-    still get independent names.
+    Identical lines get different ids, so they still get independent names,
+    and no grouping by text is needed however common a line is.
     """
-    occurrence = F.row_number().over(Window.partitionBy("value").orderBy("value"))
-    return batch.withColumn("line_id", F.xxhash64(F.lit(int(batch_id)).cast("long"), F.col("value"), occurrence))
+    return batch.withColumn("line_id", F.xxhash64(F.lit(int(batch_id)).cast("long"), F.monotonically_increasing_id()))
 
 
 def line_responses(lines: DataFrame, lengths, chars, seed: int = D.DEFAULT_SEED) -> DataFrame:
