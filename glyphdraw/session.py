@@ -22,11 +22,21 @@ REQUIRED_CONF = {
 }
 
 
+# Streaming state (record identities, running counts) grows with the topic;
+# RocksDB keeps it on local disk with checkpointed snapshots instead of in
+# executor memory.  Used only when the session names no provider; a restarted
+# query keeps the provider recorded in its checkpoint.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings jobs rely on to an existing session."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, STATE_STORE)
     return spark
 
 
