@@ -15,6 +15,7 @@ from glyphdraw.operators import draws as D
 from glyphdraw.operators.intervals import lookup
 from glyphdraw.operators.thresholds import char_at_threshold as threshold_lookup
 from glyphdraw.operators.thresholds import running_total_model
+from glyphdraw.plans.models import name_models
 from glyphdraw.sources.tables import read_table
 
 CHAR = "machi_jp_char"
@@ -113,8 +114,7 @@ def fixed_length_names(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT
 
 def generate_names(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, method: str = "auto") -> DataFrame:
     """One invented town name per line request: a stored-name length, then weighted characters."""
-    lengths = D.length_model(read_table(spark, data_dir, "address_book"))
-    chars = D.char_model(_weights(spark, data_dir), CHAR)
+    lengths, chars = name_models(spark, data_dir)
     return D.generate_names(_lines(spark, data_dir), lengths, chars, ["line_id"], seed, method=method).select("line_id", "name")
 
 

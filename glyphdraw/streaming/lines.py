@@ -14,7 +14,7 @@ from glyphdraw.functions.text import utf8_line
 from glyphdraw.operators import draws as D
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import read_socket_lines, stream_table
-from glyphdraw.streaming.requests import name_models
+from glyphdraw.plans.models import name_models
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
 LINE_RESPONSE_SCHEMA = "line_id bigint, response binary"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from glyphdraw.operators import draws as D
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.tables import table_path
-from glyphdraw.streaming.requests import RESPONSE_SCHEMA, name_models, request_records, respond, valid_request_stream
+from glyphdraw.plans.models import name_models
+from glyphdraw.streaming.requests import RESPONSE_SCHEMA, request_records, respond, valid_request_stream
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
 

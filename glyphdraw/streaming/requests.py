@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from glyphdraw.functions.timeparse import response_key
 from glyphdraw.operators import draws as D
 from glyphdraw.operators.requests import RECORD_ID, with_request_time
+from glyphdraw.plans.models import name_models
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import read_kafka, stream_table, write_kafka_batch
-from glyphdraw.sources.tables import read_table
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
 RESPONSE_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
@@ -55,13 +55,6 @@ def valid_request_stream(records: DataFrame, dedupe_horizon: str | None = None)
     return distinct_records(timed.select(*RECORD_ID, "timestamp", "key", "requested_at"), dedupe_horizon)
 
 
-def name_models(spark: SparkSession, data_dir: str) -> tuple[D.IntervalModel, D.IntervalModel]:
-    """Length model from the stored town names and character model from the stored distribution."""
-    lengths = D.length_model(read_table(spark, data_dir, "address_book"))
-    chars = D.char_model(read_table(spark, data_dir, "char_weights"))
-    return lengths, chars
-
-
 def respond(valid: DataFrame, lengths, chars, seed: int = D.DEFAULT_SEED) -> DataFrame:
     """``(topic, partition, offset, key, value)``: the response key and an invented name per record."""
     named = D.generate_names(valid.select(*RECORD_ID, "requested_at"), lengths, chars, list(RECORD_ID), seed, "value")

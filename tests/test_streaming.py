@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.operators.requests import RECORD_ID, with_request_time
 from glyphdraw.streaming import counts, lines, live
+from glyphdraw.plans.models import name_models
 from glyphdraw.streaming import requests as S
 from tests.conftest import ADDRESS_SCHEMA, WEIGHTS_SCHEMA, write_table
 
@@ -71,7 +72,7 @@ def test_keyed_responses_match_batch_and_survive_restart(spark, models, tmp_path
     assert len(got) == 35 and len({(r.partition, r.offset) for r in got}) == 35
     batch = spark.read.parquet(f"{models}/name_requests.parquet")
     valid = with_request_time(batch).where(F.col("requested_at").isNotNull()).select(*RECORD_ID, "requested_at").dropDuplicates(list(RECORD_ID))
-    lengths, chars = S.name_models(spark, models)
+    lengths, chars = name_models(spark, models)
     want = {tuple(r) for r in S.respond(valid, lengths, chars, 9).collect()}
     assert {tuple(r) for r in got} == want
     assert all(len(r.value) in (1, 2, 3) and set(r.value) <= {"町", "山", "田"} for r in got)
@@ -102,7 +103,7 @@ def test_line_stream_matches_batch_and_restarts(spark, models, tmp_path):
     append(spark, models, "line_requests", [(i, T0, "a") for i in range(10, 25)], schema)
     got = {r.line_id: bytes(r.response) for r in lines.line_name_stream(spark, models, output=out).collect()}
     assert sorted(got) == list(range(25))
-    lengths, chars = S.name_models(spark, models)
+    lengths, chars = name_models(spark, models)
     ids = spark.range(25).withColumnRenamed("id", "line_id")
     want = {r.line_id: bytes(r.response) for r in lines.line_responses(ids, lengths, chars).collect()}
     assert got == want
@@ -112,7 +113,7 @@ def test_line_stream_matches_batch_and_restarts(spark, models, tmp_path):
 def test_line_sender_uses_one_connection_per_partition(spark, models):
     from glyphdraw.sources.streams import LineSender
 
-    lengths, chars = S.name_models(spark, models)
+    lengths, chars = name_models(spark, models)
     responses = lines.line_responses(spark.range(7).withColumnRenamed("id", "line_id"), lengths, chars).coalesce(2)
     sent = []
 
