@@ -27,16 +27,28 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch_id")
 
 
-def run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+def run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start a stream writer on ``checkpoint``.
 
     By default the query drains what is available and stops.  With a
     ``processingTime`` trigger and ``wait`` the query runs its timed
     micro-batches until everything available is processed, then stops; with
     ``wait=False`` the running query is returned (a service).
+
+    Stateful operators keep the partition count a query starts with for its
+    whole life, so a new query starts with ``state_partitions`` (default: the
+    cluster's default parallelism, every executor core); a restarted query
+    keeps the count recorded in its checkpoint.
     """
     trig = trigger if trigger is not None else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
+    spark = SparkSession.active()
+    parts = int(state_partitions or spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     if wait:
         if "processingTime" in trig:
             query.processAllAvailable()
