@@ -153,3 +153,16 @@ def test_arrow_and_join_forms_agree(spark, tables, sf001):
         assert arrow == join
     fixed_arrow = {tuple(r) for r in P.fixed_length_names(spark, tables, seed=8, method="arrow").collect()}
     assert fixed_arrow == {tuple(r) for r in P.fixed_length_names(spark, tables, seed=8, method="join").collect()}
+
+
+def test_fixed_length_and_draw_counts_within_bounds(spark, sf001):
+    weights = {r.machi_jp_char: r.frequency for r in spark.read.parquet(f"{sf001}/char_weights.parquet").collect() if r.machi_jp_char}
+    total = sum(weights.values())
+    rows = P.fixed_length_names(spark, sf001).collect()
+    assert all(len(r.name) == r.name_length == r.line_id % 13 for r in rows)
+    pooled = Counter(c for r in rows for c in r.name)
+    n = sum(pooled.values())
+    _within(pooled, {c: n * f / total for c, f in weights.items()})
+    draws = Counter(r.machi_jp_char for r in P.weighted_draws(spark, sf001).collect())
+    assert sum(draws.values()) == 1000
+    _within(draws, {c: 1000 * f / total for c, f in weights.items()})
