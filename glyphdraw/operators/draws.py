@@ -32,10 +32,15 @@ def char_model_intervals(weights: DataFrame, char_col: str = "machi_jp_char") ->
     return sampling_intervals(drawable, char_col)
 
 
-def char_model(weights: DataFrame, char_col: str = "machi_jp_char") -> IntervalModel:
-    """Materialised character model with columns ``(ch, lo, hi)``."""
+def char_model(weights: DataFrame, char_col: str = "machi_jp_char", write: bool = False) -> IntervalModel:
+    """Character model with columns ``(ch, lo, hi)`` from a stored distribution.
+
+    The stored distribution has one row per character, so the model is
+    recomputed from it where used rather than written (``write`` forces a
+    written copy, for a distribution computed from a large table).
+    """
     iv = char_model_intervals(weights, char_col).select(F.col(char_col).alias("ch"), "lo", "hi")
-    return build_model(iv)
+    return build_model(iv, write)
 
 
 def length_frequencies(names: DataFrame, text_col: str = "machi_jp") -> DataFrame:
@@ -52,7 +57,7 @@ def length_model_intervals(names: DataFrame, text_col: str = "machi_jp") -> Data
 
 
 def length_model(names: DataFrame, text_col: str = "machi_jp") -> IntervalModel:
-    """Materialised length model with columns ``(name_length, lo, hi)``."""
+    """Length model with columns ``(name_length, lo, hi)``, written once (it aggregates the whole name table)."""
     return build_model(length_model_intervals(names, text_col).select("name_length", "lo", "hi"))
 
 

@@ -78,9 +78,14 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build_model(intervals: DataFrame) -> IntervalModel:
-    """Materialise an interval table and read its size and total (one tiny action)."""
-    table = materialize(intervals, "models")
+def build_model(intervals: DataFrame, write: bool = True) -> IntervalModel:
+    """Read an interval table's size and total (one tiny action), written once first when ``write``.
+
+    A model derived from a large table is written so that later uses (and a
+    lost executor) reread it instead of recomputing it; a model read from a
+    small stored table is cheaper to recompute than to write.
+    """
+    table = materialize(intervals, "models") if write else intervals
     stats = table.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("hi"), F.lit(0)).alias("total")).first()
     if not stats["n"] or not stats["total"]:
         raise ValueError("the distribution is empty: there is nothing to draw from")

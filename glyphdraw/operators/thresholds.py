@@ -25,7 +25,7 @@ def running_total_model(weights: DataFrame, char_col: str = "machi_jp_char") ->
         F.coalesce(F.lag("cumsum_frequency").over(w) + 1, F.lit(0)).cast("long").alias("lo"),
         (F.col("cumsum_frequency") + 1).cast("long").alias("hi"),
     )
-    return build_model(ranges)
+    return build_model(ranges, write=False)
 
 
 def char_at_threshold(thresholds: DataFrame, model: IntervalModel, threshold_col: str = "threshold") -> DataFrame:
