@@ -58,15 +58,15 @@ def member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the extraction folder up to date from all readable downloads; never delete.
 
-    Writes the final folder to ``<output>/folder`` and the skipped unreadable
-    downloads to ``<output>/unreadable``, from one expansion of the archives.
+    Stores the final folder as ``<output>/folder`` and the skipped
+    unreadable downloads as ``<output>/unreadable`` (new versions of both
+    tables, see ``replace_table``), from one expansion of the archives.
     """
     target = output or new_work_dir(spark, "archive_refresh")
     expanded = materialize(Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir))), "archive_members")
-    A.unreadable(expanded).write.mode("overwrite").parquet(f"{target}/unreadable")
+    replace_table(A.unreadable(expanded), f"{target}/unreadable")
     folder = A.refresh_folder(A.readable(expanded), read_table(spark, data_dir, "stored_members"))
-    folder.write.mode("overwrite").parquet(f"{target}/folder")
-    return spark.read.parquet(f"{target}/folder")
+    return replace_table(folder, f"{target}/folder")
 
 
 def _parsed_lines(downloads: DataFrame) -> DataFrame:
@@ -88,11 +88,9 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_latest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Parse the latest download of every archive once; write its quarantines; return the parsed lines."""
     lines = materialize(Z.expand_csv_lines(Z.latest_downloads(_archives(spark, data_dir))), "archive_lines")
-    lines.where(F.col("error").isNotNull()).select("archive", "fetched_at", "error").write.mode("overwrite").parquet(
-        f"{target}/quarantine_archives"
-    )
+    replace_table(lines.where(F.col("error").isNotNull()).select("archive", "fetched_at", "error"), f"{target}/quarantine_archives")
     parsed = L.parse_address_lines(lines, LINE_KEYS)
-    L.quarantined_lines(parsed, LINE_KEYS).write.mode("overwrite").parquet(f"{target}/quarantine_lines")
+    replace_table(L.quarantined_lines(parsed, LINE_KEYS), f"{target}/quarantine_lines")
     return parsed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.operators import requests as R
 from glyphdraw.session import new_work_dir
-from glyphdraw.sources.tables import read_table
+from glyphdraw.sources.tables import read_table, replace_table
 
 
 def _records(spark, data_dir) -> DataFrame:
@@ -27,12 +27,12 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mark each distinct record valid or invalid; valid ones are written for answering, invalid ones quarantined.
 
-    One write splits the records into ``<output>/valid=true`` (to answer) and
-    ``<output>/valid=false`` (the quarantine); the result is read back.
+    One write splits the records of a new version of ``output`` into
+    ``valid=true`` (to answer) and ``valid=false`` (the quarantine); the
+    result is read back.
     """
     target = output or new_work_dir(spark, "request_validation")
-    R.validate(_records(spark, data_dir)).write.mode("overwrite").partitionBy("valid").parquet(target)
-    stored = spark.read.parquet(target)
+    stored = replace_table(R.validate(_records(spark, data_dir)), target, partition_by=["valid"])
     return stored.select("topic", "partition", "offset", "key_text", "value_text", "requested_at", F.col("valid").cast("boolean"))
 
 

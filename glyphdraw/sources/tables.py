@@ -17,13 +17,60 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def replace_table(df: DataFrame, target) -> DataFrame:
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(p)
+
+
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the subfolders of ``folder`` starting with ``prefix``, sorted."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def new_version_name() -> str:
+    """A version folder name that sorts by creation time."""
+    import datetime
+    import uuid
+
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest committed version of the folder table ``target``."""
+    for name in reversed(subfolders(spark, target, "version=")):
+        if committed(spark, f"{target}/{name}"):
+            return f"{target}/{name}"
+    return None
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The stored folder table ``target``: its newest committed version."""
+    path = current_version(spark, target)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {target}")
+    return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, target, partition_by=None) -> DataFrame:
     """Replace a stored table with ``df`` and return the stored table, read back.
 
-    ``target`` is a folder (Parquet) or a database table given as
+    ``target`` is a folder or a database table given as
     ``{"url": ..., "table": ..., "properties": {...}}`` (JDBC, dropped and
-    recreated).  Reading back returns what was stored, not the plan that
-    produced it, so later steps do not recompute the job.
+    recreated).  A folder table is replaced by writing a new version
+    subfolder; readers (``read_current``) take the newest committed version,
+    so a replace is atomic for them and no earlier file is deleted.  Reading
+    back returns what was stored, not the plan that produced it.
     """
     spark = df.sparkSession
     if isinstance(target, dict):
@@ -34,5 +81,9 @@ def replace_table(df: DataFrame, target) -> DataFrame:
         back = jdbc.read_table(spark, target["url"], target["table"], props)
         upper = {c.upper(): c for c in back.columns}
         return back.select(*[back[upper.get(c.upper(), c)].alias(c) for c in df.columns])
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    path = f"{target.rstrip('/')}/{new_version_name()}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)

@@ -2,8 +2,8 @@
 
 The running counts live in the streaming aggregation's state (in the
 checkpoint), so a restart continues from them without recounting; each
-micro-batch replaces the published table with the complete counts, whose size
-is the alphabet.
+micro-batch publishes the complete counts, whose size is the alphabet, as a
+new version of the table (readers take the newest).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glyphdraw.operators.characters import char_counts
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import stream_table
+from glyphdraw.sources.tables import read_current, replace_table
 from glyphdraw.streaming.sinks import run
 
 
@@ -21,7 +22,7 @@ def running_char_counts(addresses: DataFrame, table: str, checkpoint: str, text_
     counts = char_counts(addresses, text_col, "machi_jp_char")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        replace_table(batch, table)
 
     return run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger, wait)
 
@@ -31,4 +32,4 @@ def streaming_char_frequency(spark: SparkSession, data_dir: str, output: str | N
     target = output or new_work_dir(spark, "streaming_char_frequency")
     addresses = stream_table(spark, data_dir, "address_book", max_files_per_trigger)
     running_char_counts(addresses, f"{target}/counts", f"{target}/checkpoint")
-    return spark.read.parquet(f"{target}/counts")
+    return read_current(spark, f"{target}/counts")

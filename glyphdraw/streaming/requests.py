@@ -23,6 +23,7 @@ from glyphdraw.operators.requests import RECORD_ID, with_request_time
 from glyphdraw.plans.models import name_models
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import read_kafka, stream_table, write_kafka_batch
+from glyphdraw.sources.tables import read_current, replace_table
 from glyphdraw.streaming.sinks import read_batches, run, write_batch
 
 RESPONSE_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
@@ -138,7 +139,8 @@ def window_count_stream(records: DataFrame, table: str, checkpoint: str, size_se
     The state holds per-(slide slot, client) counts of distinct valid records
     with no watermark, so a record counts however late it arrives; each
     micro-batch recomputes the windows from the complete slot counts (one
-    row per slot and client) and replaces the table.
+    row per slot and client) and publishes them as a new version of the
+    table.
     """
     from glyphdraw.operators.requests import slot_of, window_counts_from_slots
 
@@ -148,7 +150,7 @@ def window_count_stream(records: DataFrame, table: str, checkpoint: str, size_se
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        window_counts_from_slots(batch, size_seconds, slide_seconds).write.mode("overwrite").parquet(table)
+        replace_table(window_counts_from_slots(batch, size_seconds, slide_seconds), table)
 
     return run(slots.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger, wait)
 
@@ -157,7 +159,7 @@ def streaming_request_window_counts(spark: SparkSession, data_dir: str, output:
     """Sliding-window counts of valid requests kept by a stream; returns the published table."""
     target = output or new_work_dir(spark, "request_window_counts")
     window_count_stream(request_records(spark, data_dir, kafka_source), f"{target}/windows", f"{target}/checkpoint")
-    return spark.read.parquet(f"{target}/windows")
+    return read_current(spark, f"{target}/windows")
 
 
 def keyed_name_responses(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED, output: str | None = None, dedupe_horizon: str | None = None, kafka_source: dict | None = None, kafka_sink: dict | None = None) -> DataFrame:

@@ -1,30 +1,43 @@
 """Idempotent micro-batch writes and query running helpers.
 
 ``foreachBatch`` output is at-least-once: a batch interrupted by a failure
-runs again with the same batch id and the same input.  Writing each batch to
-its own ``batch_id=N`` folder with overwrite makes the replay replace, not
-add to, what the first attempt wrote.
+runs again with the same batch id and the same input.  Each attempt writes
+its own ``batch_id=N/attempt=...`` folder; a batch that already has a
+committed attempt is not written again, and readers take one committed
+attempt per batch, so a replay neither duplicates rows nor deletes files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from glyphdraw.sources.tables import committed, subfolders
+
+
+def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
+    for name in subfolders(spark, batch_folder, "attempt="):
+        if committed(spark, f"{batch_folder}/{name}"):
+            return f"{batch_folder}/{name}"
+    return None
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace the rows of ``batch_id`` in the folder table ``table``."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+    """Store the rows of micro-batch ``batch_id`` in the folder table ``table`` once."""
+    spark = df.sparkSession
+    folder = f"{table}/batch_id={int(batch_id)}"
+    if _committed_attempt(spark, folder) is None:
+        df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batches written to ``table`` (empty with ``schema`` before the first batch)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    """All batches stored in ``table``, one committed attempt each (empty with ``schema`` before the first)."""
+    paths = [p for p in (_committed_attempt(spark, f"{table}/{b}") for b in subfolders(spark, table, "batch_id=")) if p]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop("batch_id")
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:

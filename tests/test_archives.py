@@ -8,6 +8,7 @@ import zipfile
 import pytest
 
 from glyphdraw.plans import archives as P
+from glyphdraw.sources.tables import read_current
 from tests.conftest import write_table
 
 T = [datetime.datetime(2024, 1, d, 12, 0, 0) for d in range(1, 6)]
@@ -146,7 +147,7 @@ def test_address_load_uses_latest_readable_downloads(spark, tables, tmp_path):
     latest = {("a.zip", T[1]): readable_downloads(ARCHIVES)[("a.zip", T[1])], ("b.zip", T[0]): readable_downloads(ARCHIVES)[("b.zip", T[0])]}
     want = rsorted(as_address(f) + (datetime.date(2024, 2, 1),) for _, _, f, _ in brute_lines(latest) if f is not None and len(f) == 7)
     assert rsorted(tuple(r) for r in got.collect()) == want
-    quarantined = {r.archive for r in spark.read.parquet(f"{out}/quarantine_archives").collect()}
+    quarantined = {r.archive for r in read_current(spark, f"{out}/quarantine_archives").collect()}
     assert quarantined == {"c.zip", "d.zip"}
     again = P.address_load(spark, tables, as_of="2024-02-01", output=out)
     assert again.count() == len(want)
@@ -183,7 +184,7 @@ def test_refresh_plan_and_folder(spark, tables, tmp_path):
     assert folder["a_0.csv"] == (dict(dl[("a.zip", T[1])])["a_0.csv"], True)
     assert folder["a_1.CSV"][1] is True and folder["c_0.csv"][1] is True
     assert set(folder) == {"a_0.csv", "a_1.CSV", "readme.txt", "b_0.csv", "c_0.csv", "old.csv"}
-    unreadable = {r.archive for r in spark.read.parquet(str(tmp_path / "r" / "unreadable")).collect()}
+    unreadable = {r.archive for r in read_current(spark, str(tmp_path / "r" / "unreadable")).collect()}
     assert unreadable == {"c.zip", "d.zip"}
 
 
