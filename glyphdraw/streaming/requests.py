@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.functions.timeparse import response_key
 from glyphdraw.operators import draws as D
-from glyphdraw.operators.requests import RECORD_ID, with_request_time
+from glyphdraw.operators.requests import RECORD_ID, slot_of, window_counts_from_slots, with_request_time
 from glyphdraw.plans.models import name_models
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import read_kafka, stream_table, write_kafka_batch
@@ -142,8 +142,6 @@ def window_count_stream(records: DataFrame, table: str, checkpoint: str, size_se
     row per slot and client) and publishes them as a new version of the
     table.
     """
-    from glyphdraw.operators.requests import slot_of, window_counts_from_slots
-
     valid = valid_request_stream(records, dedupe_horizon)
     slots = valid.groupBy(slot_of(F.col("timestamp"), slide_seconds).alias("slot"), F.col("key")).agg(
         F.count(F.lit(1)).alias("n")
