@@ -46,7 +46,9 @@ def answer_lines(lines: DataFrame, lengths, chars, table: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if "line_id" not in batch.columns:
             batch = with_line_ids(batch, batch_id)
-        responses = line_responses(batch, lengths, chars, seed).cache()
+        responses = line_responses(batch, lengths, chars, seed)
+        if sender is not None:
+            responses = responses.cache()
         try:
             write_batch(responses, table, batch_id)
             if sender is not None:

@@ -111,14 +111,17 @@ def answer_stream(
 ):
     """Answer every row of ``valid`` with a name and write each micro-batch to every sink.
 
-    The batch's responses are computed once (cached) and written to the
-    primary table, the optional display table, the console and an optional
-    Kafka topic (``{"servers": ..., "topic": ...}``), so all sinks receive the
-    same rows.
+    The batch's responses are written to the primary table, the optional
+    display table, the console and an optional Kafka topic
+    (``{"servers": ..., "topic": ...}``); with more than one sink they are
+    computed once and cached, so all sinks receive the same rows.
     """
+    shared = bool(display) + bool(kafka) + bool(console_rows) > 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        responses = respond(batch, lengths, chars, seed).cache()
+        responses = respond(batch, lengths, chars, seed)
+        if shared:
+            responses = responses.cache()
         try:
             write_batch(responses, primary, batch_id)
             if display:
