@@ -45,6 +45,12 @@ class LiveModels:
     def current(self):
         sig = tuple(table_signature(self.spark, table_path(self.data_dir, t)) for t in ("address_book", "char_weights"))
         if sig != self.signature:
+            # Micro-batches run one after another, so the previous model's
+            # broadcast is no longer used by any task.
+            for model in self.models or ():
+                handle = getattr(model, "_arrow_handle", None)
+                if handle is not None:
+                    handle.unpersist()
             self.models = name_models(self.spark, self.data_dir)
             self.signature = sig
             self.version += 1
