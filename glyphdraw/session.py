@@ -40,11 +40,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "glyphdraw", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+def build_session(master: str | None = "local[*]", app_name: str = "glyphdraw", shuffle_partitions: int = 8) -> SparkSession:
+    """Create (or reuse) a session with the library's settings (``master=None`` keeps the submitted one)."""
+    builder = SparkSession.builder
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -17,3 +17,13 @@ def test_work_folders_live_under_the_configured_checkpoint_root(spark):
         assert root == configured.rstrip("/")
     first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert first.startswith(root + "/glyphdraw/job/") and first != second
+
+
+def test_command_line_runs_a_job_and_stores_it(spark, sf001, tmp_path):
+    from glyphdraw.__main__ import find_job, main
+    from glyphdraw.plans.statistics import char_frequency
+    from glyphdraw.sources.tables import read_current
+
+    assert find_job("char_frequency") is char_frequency
+    main(["top_characters", sf001, "--set", "k=3", "--store", str(tmp_path / "top")])
+    assert sorted(r.position for r in read_current(spark, str(tmp_path / "top")).collect()) == [1, 2, 3]
