@@ -41,6 +41,7 @@ def _value(text: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and store or show its result."""
     parser = argparse.ArgumentParser(prog="glyphdraw", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -32,10 +32,12 @@ def approx_distinct_chars(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def approx_distinct_values(df: DataFrame, text_col: str, out_col: str = "distinct_names") -> DataFrame:
+    """HyperLogLog++ estimate of the distinct non-null values of ``text_col`` (exact string equality)."""
     return df.where(F.col(text_col).isNotNull()).agg(F.approx_count_distinct(text_col, DISTINCT_RSD).cast("long").alias(out_col))
 
 
 def approx_length_quantiles(df: DataFrame, text_col: str, probabilities: Sequence[float] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """``(q, name_length)``: code-point lengths of non-empty texts at each probability, from one summary."""
     lengths = df.where(counted(F.col(text_col))).select(code_points(F.col(text_col)).cast("int").alias("n"))
     probs = [float(p) for p in probabilities]
     qs = lengths.agg(F.percentile_approx("n", probs, QUANTILE_ACCURACY).alias("v"))

@@ -59,6 +59,7 @@ def weighted_char(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED
 
 
 def weighted_draws_table(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = D.DEFAULT_SEED) -> DataFrame:
+    """``(draw_id, machi_jp_char)`` for draws 0 to n - 1 from the stored distribution."""
     model = D.char_model(_weights(spark, data_dir), CHAR)
     ids = spark.range(int(n)).withColumnRenamed("id", "draw_id")
     return D.draw_chars(ids, model, ["draw_id"], seed).select("draw_id", F.col("ch").alias(CHAR))

@@ -9,6 +9,7 @@ from glyphdraw.sources import jdbc
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
