@@ -9,9 +9,12 @@ gives at most ``2n`` copies) and a draw joins only the copies of its own
 bucket — about two candidates per draw on average, whatever the skew of the
 distribution.
 
-Models are tiny next to the draws (one row per distinct character or length),
-so they are materialised once and broadcast when their row count is under a
-checked limit; above it the same join runs as a shuffle join on the bucket.
+Models are tiny next to the draws (one row per distinct character or length);
+they are computed once (written out when derived from a large table) and
+broadcast when their row count is under a checked limit; above it the same
+join runs as a shuffle join on the bucket.  Buckets have equal width in draw
+space, so each receives the same expected share of draws and the shuffle path
+is as balanced as the broadcast one, however concentrated the distribution.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ def sampling_intervals(freq: DataFrame, value_col: str, value_order=None) -> Dat
 
 @dataclass
 class IntervalModel:
-    """A materialised interval table with its row count and total mass."""
+    """An interval table with its row count and total mass (the largest ``hi``)."""
 
     table: DataFrame  # columns: value columns..., lo, hi
     values: int
