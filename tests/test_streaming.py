@@ -17,6 +17,7 @@ DAY = datetime.date(2024, 1, 1)
 
 
 def records(offsets, valid=True, partition=0):
+    """Request records made up for the test, one per offset."""
     out = []
     for o in offsets:
         ts = T0 + datetime.timedelta(minutes=o)
