@@ -55,8 +55,8 @@ def bad_crc_zip():
 
 A1_OLD = make_zip([("a_0.csv", cp932(GOOD)), ("readme.txt", b"hello")])
 A1_NEW = make_zip([("a_0.csv", cp932(GOOD[:3], "\n")), ("a_1.CSV", cp932(GOOD[3:5])), ("readme.txt", b"hello")])
+# Made up for the test: a download with an undecodable line, and one cut off halfway.
 A2 = make_zip([("b_0.csv", cp932(GOOD[:2]) + b"\x82\xff\xff\r\n" + cp932(GOOD[2:3], trailing=False) + b"\r")])
-# Made up for the test: a download cut off halfway, and one with an undecodable line.
 TRUNCATED = A1_OLD[: len(A1_OLD) // 2]
 ARCHIVES = [
     ("a.zip", T[0], A1_OLD),
