@@ -175,3 +175,9 @@ def test_streaming_window_counts_equal_batch_with_late_records(spark, data_dir,
     got = {tuple(r) for r in S.streaming_request_window_counts(spark, data_dir, output=out).collect()}
     want = {tuple(r) for r in request_window_counts(spark, data_dir).collect()}
     assert got == want and any(r[0] < T0 for r in got)
+
+
+def test_kafka_source_is_wired_to_the_kafka_data_source(spark, data_dir):
+    # No connector is installed here, so resolving the source must fail on the Kafka format itself.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        S.request_records(spark, data_dir, {"servers": "localhost:1", "topic": "name.requests"})
