@@ -65,3 +65,39 @@ def test_lookup_rejects_empty_models(spark):
 def test_sequence_guard_for_zero_lengths(spark):
     # sequence(1, 0) counts down to [1, 0]; name assembly must never use it for length 0.
     assert spark.range(1).select(F.sequence(F.lit(1), F.lit(0)).alias("s")).first().s == [1, 0]
+
+
+def _python_request_time(text):
+    import datetime
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return datetime.datetime.strptime(text, "%d/%m/%Y %H:%M:%S")
+    except ValueError:
+        return None
+
+
+TWO = st.integers(min_value=0, max_value=39).map(lambda v: f"{v:02d}")
+TIMES = st.builds(
+    lambda d, m, y, h, mi, s, pre, post: f"{pre}{d}/{m}/{y} {h}:{mi}:{s}{post}",
+    TWO,
+    st.integers(min_value=0, max_value=13).map(lambda v: f"{v:02d}"),
+    st.integers(min_value=1000, max_value=9999).map(str),
+    st.integers(min_value=0, max_value=25).map(lambda v: f"{v:02d}"),
+    TWO.filter(lambda v: int(v) < 61),
+    TWO.filter(lambda v: int(v) < 61),
+    st.sampled_from(["", "", "", " "]),
+    st.sampled_from(["", "", "", " ", " x"]),
+)
+
+
+@SETTINGS
+@given(values=st.lists(TIMES, min_size=1, max_size=60))
+def test_request_time_rule_matches_strict_python_parsing(spark, values):
+    from glyphdraw.functions.timeparse import parse_request_time
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.t for r in df.select(parse_request_time(F.col("v")).alias("t")).collect()]
+    assert got == [_python_request_time(v) for v in values]
