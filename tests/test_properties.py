@@ -101,3 +101,43 @@ def test_request_time_rule_matches_strict_python_parsing(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.t for r in df.select(parse_request_time(F.col("v")).alias("t")).collect()]
     assert got == [_python_request_time(v) for v in values]
+
+
+FIELD = st.text(st.sampled_from(list('a町 ,"1２')), max_size=5)
+ROWS = st.lists(st.tuples(st.lists(FIELD, min_size=5, max_size=9), st.booleans()), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_csv_lines_parse_like_python_csv(spark, rows):
+    import csv
+    import datetime
+    import io
+
+    from glyphdraw.sources.csv_lines import ADDRESS_FIELDS, parse_address_lines
+
+    lines = []
+    for fields, quote_all in rows:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    t = datetime.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [("z.zip", t, "m.csv", i + 1, line, True, None) for i, line in enumerate(lines)],
+        "archive string, fetched_at timestamp, member string, line_no int, raw_line string, decodable boolean, error string",
+    )
+    got = {r.line_no: r for r in parse_address_lines(df).collect()}
+    for i, line in enumerate(lines, 1):
+        if line == "":
+            assert i not in got
+            continue
+        want = next(csv.reader([line]))
+        row = got[i]
+        assert row.parsed == (len(want) == 7)
+        if row.parsed:
+            values = [v if v != "" else None for v in want]
+            code = values[0]
+            values[0] = int(code) if code and code.isascii() and code.isdigit() and len(code) <= 9 else None
+            assert [row[c] for c in ADDRESS_FIELDS] == values
+        else:
+            assert row.field_count == len(want)
