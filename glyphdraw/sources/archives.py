@@ -31,6 +31,7 @@ LINE_SCHEMA = "archive string, fetched_us long, member string, line_no int, raw_
 # which keeps ①, 髙, ～ and － as they were written.
 CSV_ENCODING = "cp932"
 LINE_CHUNK = 50_000
+READ_BLOCK = 16 << 20
 
 
 def _verified(blob: bytes):
@@ -111,6 +112,28 @@ def _line_frame(archive, fetched, member, start, lines, ok, error=None) -> pd.Da
     )
 
 
+def _member_lines(stream, block_size: int = READ_BLOCK):
+    """``(lines, ok)`` for successive blocks of whole lines of a member stream.
+
+    Blocks end at a line feed (CP932 never uses 0x0A inside a character), so
+    each decodes on its own and a task never holds more than one block.
+    """
+    rest = b""
+    while True:
+        block = stream.read(block_size)
+        if not block:
+            break
+        data = rest + block
+        cut = data.rfind(b"\n")
+        if cut < 0:
+            rest = data
+            continue
+        rest = data[cut + 1 :]
+        yield _split_lines(data[: cut + 1])
+    if rest:
+        yield _split_lines(rest)
+
+
 def _expand_lines(batches):
     for pdf in batches:
         for archive, fetched, blob in zip(pdf["archive"], pdf["fetched_us"], pdf["content"]):
@@ -123,9 +146,12 @@ def _expand_lines(batches):
                 for info in z.infolist():
                     if info.is_dir() or not info.filename.lower().endswith(".csv"):
                         continue
-                    lines, ok = _split_lines(z.read(info))
-                    for start in range(0, len(lines), LINE_CHUNK):
-                        yield _line_frame(archive, fetched, info.filename, start, lines[start : start + LINE_CHUNK], ok[start : start + LINE_CHUNK])
+                    start = 0
+                    with z.open(info) as stream:
+                        for lines, ok in _member_lines(stream):
+                            for at in range(0, len(lines), LINE_CHUNK):
+                                yield _line_frame(archive, fetched, info.filename, start + at, lines[at : at + LINE_CHUNK], ok[at : at + LINE_CHUNK])
+                            start += len(lines)
 
 
 def _to_python(downloads: DataFrame) -> DataFrame:
