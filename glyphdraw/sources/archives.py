@@ -67,8 +67,16 @@ def _expand_members(batches):
                 yield _member_frame([(archive, fetched, None, None, f"{type(exc).__name__}: {exc}"[:500])])
                 continue
             with z:
+                rows, size = [], 0
                 for name, data in _members(z):
-                    yield _member_frame([(archive, fetched, name, data, None)])
+                    rows.append((archive, fetched, name, data, None))
+                    size += len(data)
+                    # Small members travel together, large ones alone.
+                    if size >= READ_BLOCK or len(rows) >= 1000:
+                        yield _member_frame(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield _member_frame(rows)
 
 
 def _split_lines(data: bytes) -> tuple[list, list]:
