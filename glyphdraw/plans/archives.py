@@ -98,15 +98,16 @@ def address_load(spark: SparkSession, data_dir: str, as_of=None, output: str | N
     """Load the latest download of every archive into the stored address table, stamped ``as_of``.
 
     The address table — ``table`` (a folder or a database table
-    ``{"url", "table", "properties"}``), by default ``<output>/address_book``
-    — is replaced and read back; unreadable archives and lines without seven
-    fields go to ``quarantine_archives`` and ``quarantine_lines`` under
-    ``output``.
+    ``{"url", "table", "properties"}``), by default
+    ``<output>/address_book.parquet``, so ``output`` can serve as the data
+    folder of the statistics jobs — is replaced and read back; unreadable
+    archives and lines without seven fields go to ``quarantine_archives`` and
+    ``quarantine_lines`` under ``output``.
     """
     target = output or new_work_dir(spark, "address_load")
     parsed = _load_latest(spark, data_dir, target)
     rows = L.address_rows(parsed, LINE_KEYS).select(*L.ADDRESS_FIELDS, _as_of(as_of).alias("last_update"))
-    return replace_table(rows, table or f"{target}/address_book")
+    return replace_table(rows, table or f"{target}/address_book.parquet")
 
 
 def frequency_snapshot(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None, table=None) -> DataFrame:

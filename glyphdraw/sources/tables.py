@@ -14,9 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (column pruning and filters reach the scan)."""
+    """Read table ``name`` from ``data_dir`` (column pruning and filters reach the scan).
+
+    A table stored in versions (see ``replace_table``) reads as its newest
+    committed version, so one job's output folder can be another's input.
+    """
     configure(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def _fs(spark: SparkSession, path: str):

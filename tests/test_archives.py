@@ -241,3 +241,17 @@ def test_shared_archive_history_matches_sequential_application(spark, sf001, tmp
             folder[m] = [c, True] if m not in folder or folder[m][0] != c else [c, folder[m][1]]
     got = {r.member: (bytes(r.content), r.written) for r in P.archive_refresh(spark, sf001, output=str(tmp_path / "f")).collect()}
     assert got == {m: (c, w) for m, (c, w) in folder.items()}
+
+
+def test_loaded_addresses_feed_the_statistics_jobs(spark, tables, tmp_path):
+    from glyphdraw.plans.statistics import char_frequency
+
+    out = str(tmp_path / "load")
+    P.address_load(spark, tables, as_of="2024-02-01", output=out)
+    loaded = P.address_load(spark, tables, as_of="2024-03-01", output=out)
+    freq = {r.machi_jp_char: r.frequency for r in char_frequency(spark, out).collect()}
+    want = {}
+    for r in loaded.collect():
+        for ch in r.machi_jp or "":
+            want[ch] = want.get(ch, 0) + 1
+    assert freq == want and loaded.first().last_update == datetime.date(2024, 3, 1)
