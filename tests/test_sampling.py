@@ -166,3 +166,14 @@ def test_fixed_length_and_draw_counts_within_bounds(spark, sf001):
     draws = Counter(r.machi_jp_char for r in P.weighted_draws(spark, sf001).collect())
     assert sum(draws.values()) == 1000
     _within(draws, {c: 1000 * f / total for c, f in weights.items()})
+
+
+def test_published_distribution_feeds_the_generator(spark, data_dir):
+    from glyphdraw.plans.statistics import char_distribution
+
+    write_table(spark, data_dir, "address_book", [(1, "p", "c", n, "a", "b", "c", D) for n in NAMES], ADDRESS_SCHEMA)
+    write_table(spark, data_dir, "line_requests", [(i, datetime.datetime(2024, 1, 1), v) for i, v in LINES], "line_id bigint, arrived_at timestamp, value string")
+    char_distribution(spark, data_dir, output=f"{data_dir}/char_weights.parquet")
+    chars = {c for n in NAMES if n for c in n}
+    rows = P.generate_names(spark, data_dir, seed=3).collect()
+    assert len(rows) == len(LINES) and all(set(r.name) <= chars and r.name for r in rows)
