@@ -41,16 +41,6 @@ def valid_requests(records: DataFrame) -> DataFrame:
     return timed.select("partition", "offset", "requested_at", response_key(F.col("requested_at")).alias("response_key"))
 
 
-def distinct_valid(records: DataFrame, extra=("timestamp", "key")) -> DataFrame:
-    """Distinct valid records with ``requested_at`` and the ``extra`` record columns.
-
-    Validation runs before the deduplicating shuffle and drops the value
-    bytes, so the shuffle carries only identity, time and the extra columns.
-    """
-    timed = with_request_time(records).where(F.col("requested_at").isNotNull())
-    return timed.select(*RECORD_ID, "requested_at", *extra).distinct()
-
-
 def slot_of(ts, slide_seconds: int):
     """Number of the slide slot holding ``ts`` (slots start at multiples of the slide since the epoch)."""
     return int_div(F.unix_micros(ts), slide_seconds * 1_000_000)

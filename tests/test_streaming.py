@@ -181,3 +181,15 @@ def test_kafka_source_is_wired_to_the_kafka_data_source(spark, data_dir):
     # No connector is installed here, so resolving the source must fail on the Kafka format itself.
     with pytest.raises(Exception, match="(?i)kafka"):
         S.request_records(spark, data_dir, {"servers": "localhost:1", "topic": "name.requests"})
+
+
+def test_console_sink_shows_every_row(spark, data_dir, tmp_path):
+    from glyphdraw.sources.streams import start_console, stream_table
+
+    append(spark, data_dir, "name_requests", records(range(7)), RECORD_SCHEMA)
+    query = start_console(stream_table(spark, data_dir, "name_requests").select("offset"), 10, str(tmp_path / "console"))
+    try:
+        query.processAllAvailable()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == 7
+    finally:
+        query.stop()
