@@ -12,6 +12,8 @@ and returns Spark DataFrames; the modules are grouped as
 * ``operators`` – DataFrame → DataFrame building blocks,
 * ``plans``     – complete jobs over a folder of Parquet tables,
 * ``streaming`` – Structured Streaming jobs.
+
+``python -m glyphdraw JOB DATA_DIR`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
