@@ -27,3 +27,8 @@ def test_lookup_is_a_broadcast_equi_join(spark, sf001):
 def test_join_form_names_stay_in_the_jvm(spark, sf001):
     p = plan(sampling.generate_names(spark, sf001, method="join"))
     assert "BroadcastHashJoin" in p and "Python" not in p and "Arrow" not in p
+
+
+def test_arrow_form_names_need_no_shuffle(spark, sf001):
+    p = plan(sampling.generate_names(spark, sf001))
+    assert "MapInArrow" in p and "hashpartitioning" not in p and "BroadcastHashJoin" in p
