@@ -125,3 +125,28 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
 def numbered(df: DataFrame, by: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long") - 1)
+
+
+class RunningHash:
+    """Hashes of any stretches of a byte array from one pass of running sums.
+
+    Equal stretches hash alike wherever they stand, in any array hashed by
+    any instance.
+    """
+
+    BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+
+    def __init__(self):
+        self.letter = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+        self.up = self.down = self.sums = np.zeros(0, dtype=np.uint64)
+
+    def read(self, data: np.ndarray) -> "RunningHash":
+        if len(self.up) < len(data):
+            room = 2 * len(data)
+            self.up, self.down = (np.cumprod(np.full(room, b, dtype=np.uint64)) for b in (self.BASE, pow(self.BASE, -1, 1 << 64)))
+        self.sums = np.r_[np.uint64(0), np.cumsum(self.letter[data] * self.up[:len(data)])]
+        return self
+
+    def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of each stretch ``first:end``."""
+        return mixed((self.sums[end] - self.sums[first]) * self.down[first] + (end - first).astype(np.uint64))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphdraw.llm import decontamination, line_dedup, ngram_join, packing, quality, sharding, toxicity
+from glyphdraw.llm import decontamination, extraction, line_dedup, neighbours, ngram_join, packing, passage_dedup, quality, sharding, toxicity
 from glyphdraw.llm.common import held_out, table
 
 
@@ -50,3 +50,21 @@ def lines_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document after later copies of repeated line runs are deleted."""
     cut = line_dedup.cut_repeated_runs(table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("removed_lines").cast("long").alias("n_removed"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    rows = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(rows.where(F.col("id") % 100 == 0), rows)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document after passages of 100 bytes that start earlier are removed."""
+    cut = passage_dedup.without_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    return extraction.extract(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

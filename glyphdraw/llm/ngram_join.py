@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.shipping import ship_by_value
-from glyphdraw.llm.common import chunks, components, mixed, stored, without
+from glyphdraw.llm.common import RunningHash, chunks, components, mixed, stored, without
 
 ship_by_value(__name__)
 
@@ -20,9 +20,6 @@ SHINGLE = 3
 SIMILARITY = (90, 100)
 BLOCK = 2000
 
-# Odd, so that it has an inverse among 64-bit numbers.
-BASE = 0x9E3779B97F4A7C15
-
 # Bytes that end a word (space and the control characters from tab to carriage return), and A-Z lower-cased.
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _FOLD = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
@@ -35,19 +32,13 @@ def shingle_sets(texts, width: int = SHINGLE):
     only run; one without words has none.  Words are hashed for many texts at
     once from running sums over the bytes.
     """
-    rng = np.random.default_rng(11)
-    letter = rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-    up = down = np.ones(0, dtype=np.uint64)
+    hashed = RunningHash()
     for _, texts_ in chunks(texts, 1 << 20):
         data = _FOLD[np.frombuffer(b"\n".join(texts_) + b"\n", np.uint8)]
         inside = np.diff(np.r_[False, ~_SPACE[data]].astype(np.int8), append=0)
         first = np.flatnonzero(inside[:-1] == 1)
         end = np.flatnonzero(np.r_[inside[:-1], 0] == -1)
-        if len(up) < len(data):
-            up, down = (np.cumprod(np.full(len(data), b, dtype=np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
-        sums = np.r_[np.uint64(0), np.cumsum(letter[data] * up[:len(data)])]
-        # The inverse power takes a word's place out of its sum.
-        word = mixed((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))
+        word = hashed.read(data).of(first, end)
         cuts = np.searchsorted(first, np.cumsum([0, *(len(t) + 1 for t in texts_)]))
         run = np.zeros(len(word), dtype=np.uint64)
         for k in range(width):
