@@ -1,9 +1,9 @@
-"""Upper-tail probability of the chi-square distribution.
+"""Upper-tail probability of the chi-square distribution for whole degrees of freedom.
 
-``P(X >= x)`` for ``k`` degrees of freedom is the regularised upper
-incomplete gamma function ``Q(k / 2, x / 2)``: a power series when
-``x < a + 1`` and a Lentz continued fraction otherwise (the standard
-evaluation, accurate to about 1e-14 here).
+With ``h = x / 2`` the tail is a finite sum of terms ``exp(-h) h^j / Gamma(j + 1)``:
+over ``j = 0, 1, ...`` below half an even number of degrees, and over halves
+``j = 1/2, 3/2, ...`` for an odd number, where ``erfc(sqrt(h))`` is added.
+Terms are formed from logarithms, so large statistics do not overflow.
 """
 
 from __future__ import annotations
@@ -19,56 +19,18 @@ from glyphdraw.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _lower_series(a: float, x: float) -> float:
-    term = total = 1.0 / a
-    n = a
-    for _ in range(100000):
-        n += 1.0
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def upper_gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma ``Q(a, x)``."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return _upper_fraction(a, x)
-
 
 def chi_square_sf(statistic: float, degrees: int) -> float:
     """``P(X >= statistic)`` for a chi-square variable with ``degrees`` degrees of freedom."""
-    if statistic is None or degrees is None or degrees <= 0:
+    if statistic is None or degrees is None or degrees <= 0 or math.isnan(statistic):
         return float("nan")
-    return upper_gamma_q(degrees / 2.0, statistic / 2.0)
+    if statistic <= 0:
+        return 1.0
+    half = statistic / 2
+    odd = degrees % 2
+    powers = (i + odd / 2 for i in range(degrees // 2))
+    terms = math.fsum(math.exp(j * math.log(half) - half - math.lgamma(j + 1)) for j in powers)
+    return min(1.0, terms + (math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
 @F.pandas_udf(DoubleType())

@@ -23,7 +23,7 @@ def unreadable(members: DataFrame) -> DataFrame:
     return members.where(F.col("error").isNotNull()).select("archive", "fetched_at", "error")
 
 
-def member_changes(members: DataFrame) -> DataFrame:
+def member_changes(described: DataFrame) -> DataFrame:
     """Status of every member of every readable download against the archive's previous readable download.
 
     ``added`` when the previous download lacks it (or there is none),
@@ -32,15 +32,12 @@ def member_changes(members: DataFrame) -> DataFrame:
     download); each member row then finds its predecessor by an equi-join on
     ``(archive, member, number - 1)``, so no archive or member with a large
     history is ever gathered into one task.  The digests (no bytes) are
-    written once, since both join sides and the size check read them.
+    written once, since both join sides and the size check read them.  A
+    readable archive without members counts as a download too.
     """
-    digests = materialize(
-        members.select(
-            "archive", "fetched_at", "member", F.sha2("content", 256).alias("sha"), F.octet_length("content").cast("long").alias("size")
-        ),
-        "member_digests",
-    )
-    downloads = digests.select("archive", "fetched_at").distinct()
+    described = materialize(described.where("error is null").drop("error"), "member_digests")
+    digests = described.where("member is not null")
+    downloads = described.where("member is null").select("archive", "fetched_at")
     numbered = downloads.withColumn("n", F.row_number().over(Window.partitionBy("archive").orderBy("fetched_at")))
     # The download table is small and its size is known from the written
     # digests, so adaptive execution broadcasts it when it fits.

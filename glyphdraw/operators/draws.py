@@ -126,16 +126,15 @@ def generate_names(requests: DataFrame, lengths: IntervalModel, chars: IntervalM
     return named.drop("name_length")
 
 
-def random_rows(df: DataFrame, k: int, seed: int = DEFAULT_SEED, identity: Sequence[Column] | None = None) -> DataFrame:
+def random_rows(df: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``min(k, rows)`` rows chosen uniformly without replacement, reproducibly.
 
-    Each row gets a hash of ``identity`` (default: the Parquet file name and
-    row index, which do not depend on how files are split into partitions)
-    and the ``k`` smallest keys win.  ``orderBy().limit(k)`` runs as a top-k:
-    every task keeps only ``k`` rows.
+    The draw depends on content only, not on files or partitions: equal rows
+    are counted, and each of their copies gets its own hash.  The ``k``
+    smallest hashes win; every task keeps only ``k`` rows for that.
     """
-    if identity is None:
-        identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     cols = df.columns
-    key = draw_hash(seed, PURPOSE_ROW, *identity)
-    return df.withColumn("_key", key).orderBy("_key", *cols).limit(int(k)).select(*cols)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    copies = counted.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows"))).alias("_copy"))
+    content = F.to_json(F.struct(*cols))
+    return copies.withColumn("_key", draw_hash(seed, PURPOSE_ROW, content, F.col("_copy"))).orderBy("_key", *cols).limit(int(k)).select(*cols)

@@ -1,6 +1,6 @@
 """One-pass estimates: distinct counts, length quantiles and heavy characters.
 
-Distinct names use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct names use a HyperLogLog sketch and quantiles
 the Greenwald-Khanna summary (``percentile_approx``); both merge per-task
 sketches of fixed size, so memory does not grow with the data.  Distinct and
 heavy characters come from the per-character hash aggregate, whose size is
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from glyphdraw.functions.text import code_points, counted
 from glyphdraw.operators.characters import char_counts
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps a 2%
-# error bound at about 2.5 standard deviations, with 16,384 registers.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2^16 registers: a standard error near 0.4%.
+DISTINCT_REGISTERS = 16
 # Rank accuracy of the quantile summary: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
@@ -32,8 +31,12 @@ def approx_distinct_chars(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def approx_distinct_values(df: DataFrame, text_col: str, out_col: str = "distinct_names") -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null values of ``text_col`` (exact string equality)."""
-    return df.where(F.col(text_col).isNotNull()).agg(F.approx_count_distinct(text_col, DISTINCT_RSD).cast("long").alias(out_col))
+    """HyperLogLog estimate of the distinct non-null values of ``text_col`` (exact string equality).
+
+    The sketch skips empty strings, so values enter it with a letter in front.
+    """
+    value = F.concat(F.lit("v"), F.col(text_col))
+    return df.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_REGISTERS)), F.lit(0)).cast("long").alias(out_col))
 
 
 def approx_length_quantiles(df: DataFrame, text_col: str, probabilities: Sequence[float] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:

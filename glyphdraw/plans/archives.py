@@ -30,16 +30,20 @@ def _as_of(as_of) -> Column:
     return F.lit(as_of).cast("date")
 
 
-def zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member of every readable download, name and bytes exactly as stored in the ZIP."""
+def zip_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every member of every readable download, name and bytes exactly as stored in the ZIP.
+
+    Downloads that cannot be opened go to the table ``<output>/quarantine_archives``.
+    """
+    target = output or new_work_dir(spark, "zip_members")
+    replace_table(unreadable_downloads(spark, data_dir), f"{target}/quarantine_archives")
     members = Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir)))
     return A.readable(members).select("archive", "fetched_at", "member", "content")
 
 
 def unreadable_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads that cannot be opened or fail a checksum: the quarantine listing."""
-    members = Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir)))
-    return A.unreadable(members)
+    return A.unreadable(Z.describe_members(Z.distinct_downloads(_archives(spark, data_dir))))
 
 
 def zip_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +55,7 @@ def zip_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every member of every readable download: added, changed or same against the previous readable download."""
-    members = A.readable(Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir))))
-    return A.member_changes(members)
+    return A.member_changes(Z.describe_members(Z.distinct_downloads(_archives(spark, data_dir))))
 
 
 def archive_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

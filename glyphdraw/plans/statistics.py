@@ -7,7 +7,7 @@ Address jobs read ``address_book`` and analyse its town names
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.text import code_points, split_chars, utf8_line
@@ -99,6 +99,24 @@ def char_frequency_by_prefecture(spark: SparkSession, data_dir: str) -> DataFram
     return C.with_running_total(freq, keys=["prefecture_jp"]).select("prefecture_jp", CHAR, "frequency", "cumsum_frequency")
 
 
+def prefecture_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling intervals of town-name characters and name lengths within each prefecture.
+
+    Rows of kind ``char`` and ``length`` tile ``[0, total)`` per prefecture,
+    most frequent value first, so a name can be drawn for one region.  A null
+    prefecture is a group; names that are null or empty do not count.
+    """
+    names = _names(spark, data_dir).select("prefecture_jp", NAME)
+    region = ["prefecture_jp", "kind"]
+    chars = C.char_counts(names, NAME, "value", keys=["prefecture_jp"]).select("prefecture_jp", F.lit("char").alias("kind"), "value", "frequency", F.lit(0).alias("number"))
+    size = F.char_length(NAME)
+    lengths = names.where(size > 0).groupBy("prefecture_jp", size.alias("number")).agg(F.count(F.lit(1)).alias("frequency"))
+    both = chars.unionByName(lengths.select("prefecture_jp", F.lit("length").alias("kind"), F.col("number").cast("string").alias("value"), "frequency", "number"))
+    order = Window.partitionBy(*region).orderBy(F.desc("frequency"), "number", "value").rowsBetween(Window.unboundedPreceding, 0)
+    hi = F.sum("frequency").over(order)
+    return both.select(*region, "value", "frequency", (hi - F.col("frequency")).alias("lo"), hi.alias("hi"))
+
+
 def column_char_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character frequencies of all six text columns in one scan and one shuffle."""
     return C.multi_column_char_counts(_names(spark, data_dir), TEXT_COLUMNS, "column_name", "ch")

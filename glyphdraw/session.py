@@ -40,18 +40,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = "local[*]", app_name: str = "glyphdraw", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the library's settings (``master=None`` keeps the submitted one)."""
+def build_session(master: str | None = "local[*]", app_name: str = "glyphdraw", shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    ``master=None`` keeps the submitted master and, unless ``shuffle_partitions``
+    is given, the session's own number of shuffle partitions.
+    """
     builder = SparkSession.builder
     if master is not None:
         builder = builder.master(master)
+        shuffle_partitions = shuffle_partitions or 8
     builder = (
         builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())

@@ -5,13 +5,14 @@ decoding CP932 with per-line error detection.  Each download is one row, so
 downloads spread over tasks like any other rows; a task checks one archive's
 checksums, then reads and yields its members (or their lines, in chunks) one
 at a time.  Parsing the
-CSV fields of the decoded lines happens afterwards in Spark (``from_csv``).
+CSV fields of the decoded lines happens afterwards in Spark (``csv_lines``).
 
 Timestamps cross into Python as epoch microseconds and come back unchanged.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
 
@@ -25,6 +26,7 @@ from glyphdraw.operators.joins import checked_join
 ship_by_value(__name__)
 
 MEMBER_SCHEMA = "archive string, fetched_us long, member string, content binary, error string"
+DIGEST_SCHEMA = "archive string, fetched_us long, member string, sha string, size long, error string"
 LINE_SCHEMA = "archive string, fetched_us long, member string, line_no int, raw_line string, decodable boolean, error string"
 
 # Characters are decoded with Windows code page 932 (Microsoft's Shift-JIS),
@@ -64,7 +66,7 @@ def _expand_members(batches):
             try:
                 z = _verified(bytes(blob))
             except Exception as exc:  # an unreadable download is reported, not fatal
-                yield _member_frame([(archive, fetched, None, None, f"{type(exc).__name__}: {exc}"[:500])])
+                yield _member_frame([(archive, fetched, None, None, f"{type(exc).__name__}: {exc}")])
                 continue
             with z:
                 rows, size = [], 0
@@ -148,7 +150,7 @@ def _expand_lines(batches):
             try:
                 z = _verified(bytes(blob))
             except Exception as exc:  # an unreadable download is reported, not fatal
-                yield _line_frame(archive, fetched, None, 0, [None], [False], f"{type(exc).__name__}: {exc}"[:500])
+                yield _line_frame(archive, fetched, None, 0, [None], [False], f"{type(exc).__name__}: {exc}")
                 continue
             with z:
                 for info in z.infolist():
@@ -162,6 +164,20 @@ def _expand_lines(batches):
                             start += len(lines)
 
 
+def _describe(batches):
+    """Digest and size of every member; one row without a member for a readable download, with ``error`` for another."""
+    for pdf in batches:
+        rows = []
+        for archive, fetched, blob in zip(pdf["archive"], pdf["fetched_us"], pdf["content"]):
+            try:
+                with _verified(bytes(blob)) as z:
+                    rows += [(archive, fetched, name, hashlib.sha256(data).hexdigest(), len(data), None) for name, data in _members(z)]
+                rows.append((archive, fetched, None, None, None, None))
+            except Exception as exc:  # an unreadable download is reported, not fatal
+                rows.append((archive, fetched, None, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(rows, columns=["archive", "fetched_us", "member", "sha", "size", "error"]).astype({"size": "Int64"})
+
+
 def _to_python(downloads: DataFrame) -> DataFrame:
     return downloads.select("archive", F.unix_micros("fetched_at").alias("fetched_us"), "content")
 
@@ -219,6 +235,15 @@ def expand_members(downloads: DataFrame) -> DataFrame:
     return _from_python(_to_python(downloads).mapInPandas(_expand_members, MEMBER_SCHEMA))
 
 
+def describe_members(downloads: DataFrame) -> DataFrame:
+    """``(archive, fetched_at, member, sha, size, error)`` without the members' bytes.
+
+    Every download also has one row without a member, so a readable archive
+    that is empty still shows up; ``error`` is set there when it is unreadable.
+    """
+    return _from_python(_to_python(downloads).mapInPandas(_describe, DIGEST_SCHEMA))
+
+
 def expand_csv_lines(downloads: DataFrame) -> DataFrame:
     """Decoded lines of the ``.csv`` members (any case) of each download.
 

@@ -2,9 +2,8 @@
 
 A line is an address when it has exactly seven fields under CSV double-quote
 rules (a comma inside quotes does not split, a doubled quote is one quote).
-``from_csv`` marks lines with any other field count as malformed through its
-corrupt-record column; the reported field count comes from counting commas
-outside quoted sections.
+One pattern both counts and reads the fields.  A quote that never closes runs
+to the end of the line, and a quote inside an unquoted field is plain text.
 """
 
 from __future__ import annotations
@@ -13,16 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ADDRESS_FIELDS = ("zipcode", "prefecture_jp", "citymachi_jp", "machi_jp", "prefecture_en", "citymachi_en", "machi_en")
-_PARSE_SCHEMA = ", ".join(f"`{c}` STRING" for c in ADDRESS_FIELDS) + ", `_malformed` STRING"
-_PARSE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
-QUOTED_SECTION = r'"([^"]|"")*"'
-ZIPCODE_SHAPE = r"^[0-9]{1,9}$"
+# A comma and the field after it.  Possessive repeats neither backtrack nor recurse, however long a field is.
+FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?+[^,]*+)'
+ZIPCODE_SHAPE = r"\A[0-9]{1,9}\z"
 
 
-def field_count(line: Column) -> Column:
-    """Number of CSV fields: commas outside quoted sections plus one."""
-    bare = F.regexp_replace(line, QUOTED_SECTION, "")
-    return (F.char_length(bare) - F.char_length(F.replace(bare, F.lit(","), F.lit(""))) + 1).cast("int")
+def csv_fields(line: Column) -> Column:
+    """The fields of a line as written, quotes included; a last carriage return belongs to the line end."""
+    return F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(line, r"\r\z", "")), F.lit(FIELD), F.lit(1))
+
+
+def field_value(field: Column) -> Column:
+    """Text of a field: a quoted one loses its quotes, and a doubled quote inside becomes one."""
+    pairs = F.split(F.substr(field, F.lit(2)), '""', -1)
+    inner = F.array_join(F.transform(pairs, lambda part: F.replace(part, F.lit('"'), F.lit(""))), '"')
+    return F.when(F.startswith(field, F.lit('"')), inner).otherwise(field)
 
 
 def zipcode_value(text: Column) -> Column:
@@ -39,16 +43,10 @@ def parse_address_lines(lines: DataFrame, keep=("archive", "fetched_at", "member
     """
     decodable = F.col("decodable")
     usable = lines.where(F.col("member").isNotNull() & (~decodable | (F.col("raw_line") != "")))
-    p = F.from_csv(F.col("raw_line"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    parsed = usable.select(*keep, "raw_line", "decodable", p.alias("p"))
-    fields = [F.nullif(F.col(f"p.{c}"), F.lit("")).alias(c) for c in ADDRESS_FIELDS]
-    out = parsed.select(
-        *keep,
-        "raw_line",
-        (decodable & F.col("p._malformed").isNull()).alias("parsed"),
-        F.when(decodable, field_count(F.col("raw_line"))).alias("field_count"),
-        *fields,
-    )
+    split = usable.select(*keep, "raw_line", "decodable", F.when(decodable, csv_fields(F.col("raw_line"))).alias("fields"))
+    seven = F.coalesce(F.size("fields") == len(ADDRESS_FIELDS), F.lit(False)) & decodable
+    values = [F.when(seven, F.nullif(field_value(F.col("fields")[i]), F.lit(""))).alias(c) for i, c in enumerate(ADDRESS_FIELDS)]
+    out = split.select(*keep, "raw_line", seven.alias("parsed"), F.when(decodable, F.size("fields")).alias("field_count"), *values)
     return out.withColumn("zipcode", zipcode_value(F.col("zipcode")))
 
 

@@ -91,4 +91,4 @@ def replace_table(df: DataFrame, target, partition_by=None) -> DataFrame:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -255,3 +255,21 @@ def test_loaded_addresses_feed_the_statistics_jobs(spark, tables, tmp_path):
         for ch in r.machi_jp or "":
             want[ch] = want.get(ch, 0) + 1
     assert freq == want and loaded.first().last_update == datetime.date(2024, 3, 1)
+
+
+def test_no_csv_line_stops_a_load(spark, data_dir):
+    # Made-up lines: very long fields, very many fields, stray quotes, a carriage return inside quotes.
+    long = "x" * 50_000
+    lines = [f'1,"{long}",b,c,d,e,f', f'1,"{long}",b,c,d,e', "," * 30_000, '1,a,"b,c,d,e,f', '1,a"b,c"d,d,e,f,g', '"123\r",a,b,c,d,e,f']
+    archive = make_zip([("a.csv", "\r\n".join(lines).encode("cp932"))])
+    write_table(spark, data_dir, "postal_archives", [("a.zip", T[0], archive)], ARCHIVE_SCHEMA)
+    counts = {r.line_no: r.field_count for r in P.csv_line_quarantine(spark, data_dir).collect()}
+    assert counts == {2: 6, 3: 30_001, 4: 3}
+    loaded = P.address_load(spark, data_dir, as_of="2024-01-02").collect()
+    assert sorted((r.zipcode or 0, len(r.prefecture_jp), r.citymachi_jp) for r in loaded) == [(0, 1, "b"), (1, 3, 'c"d'), (1, 50_000, "b")]
+
+
+def test_an_empty_archive_is_a_download_too(spark, data_dir):
+    full, empty = make_zip([("a.csv", b"1")]), make_zip([])
+    write_table(spark, data_dir, "postal_archives", [("a.zip", T[0], full), ("a.zip", T[1], empty), ("a.zip", T[2], full)], ARCHIVE_SCHEMA)
+    assert [r.status for r in P.member_changes(spark, data_dir).orderBy("fetched_at").collect()] == ["added", "added"]

@@ -177,3 +177,24 @@ def test_published_distribution_feeds_the_generator(spark, data_dir):
     chars = {c for n in NAMES if n for c in n}
     rows = P.generate_names(spark, data_dir, seed=3).collect()
     assert len(rows) == len(LINES) and all(set(r.name) <= chars and r.name for r in rows)
+
+
+def test_random_rows_depend_on_content_only(spark):
+    from pyspark.sql import functions as F
+
+    from glyphdraw.operators.draws import random_rows
+
+    rows = spark.createDataFrame([(i % 40, None if i % 7 else "a") for i in range(200)], "n int, s string")
+    picks = [sorted(map(str, random_rows(df, 9, seed=5).collect())) for df in (rows.coalesce(1), rows.repartition(7, "s"), rows.orderBy(F.desc("n")))]
+    assert len(picks[0]) == 9 and picks[0] == picks[1] == picks[2]
+
+
+def test_chi_square_tail_probabilities():
+    import pytest
+
+    from glyphdraw.functions.chisq import chi_square_sf
+
+    # Table values of the distribution, and a large case near its mean.
+    for statistic, degrees, tail in ((3.841459, 1, 0.05), (5.991465, 2, 0.05), (18.307038, 10, 0.05), (24.724970, 11, 0.01)):
+        assert chi_square_sf(statistic, degrees) == pytest.approx(tail, abs=1e-7)
+    assert chi_square_sf(2600.0, 2600) == pytest.approx(0.4963, abs=2e-4) and chi_square_sf(0.0, 3) == 1.0

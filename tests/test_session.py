@@ -27,3 +27,12 @@ def test_command_line_runs_a_job_and_stores_it(spark, sf001, tmp_path):
     assert find_job("char_frequency") is char_frequency
     main(["top_characters", sf001, "--set", "k=3", "--store", str(tmp_path / "top")])
     assert sorted(r.position for r in read_current(spark, str(tmp_path / "top")).collect()) == [1, 2, 3]
+
+
+def test_a_submitted_session_keeps_its_shuffle_partitions(spark):
+    from glyphdraw.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    assert build_session(master=None).conf.get("spark.sql.shuffle.partitions") == "37"
+    spark.conf.set("spark.sql.shuffle.partitions", before)

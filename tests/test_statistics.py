@@ -137,3 +137,12 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
 def test_odd_rows_match_reference_sql(spark, odd, name, job, sql):
     want, _ = duckdb_query(odd, sql)
     assert multiset(job(spark, odd).collect()) == multiset(want)
+
+
+def test_prefecture_model_tiles_each_region(spark, data_dir):
+    rows = [(1, p, "c", t, "P", "C", "T", None) for p, t in [("北", "ああい"), ("北", "い"), (None, "う"), ("南", ""), ("南", None)]]
+    write_table(spark, data_dir, "address_book", rows, ADDRESS_SCHEMA)
+    got = {tuple(r) for r in S.prefecture_name_model(spark, data_dir).collect()}
+    assert got == {
+        ("北", "char", "あ", 2, 0, 2), ("北", "char", "い", 2, 2, 4), ("北", "length", "1", 1, 0, 1), ("北", "length", "3", 1, 1, 2),
+        (None, "char", "う", 1, 0, 1), (None, "length", "1", 1, 0, 1)}
