@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.shipping import ship_by_value
@@ -18,7 +18,9 @@ ship_by_value(__name__)
 
 SHINGLE = 3
 SIMILARITY = (90, 100)
-BLOCK = 2000
+BLOCK = 8000
+# A signature of more sets than this is ignored where the set can spare it.
+COMMON = 16
 
 # Bytes that end a word (space and the control characters from tab to carriage return), and A-Z lower-cased.
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -61,32 +63,41 @@ def least_overlap(a, b, similarity: tuple[int, int] = SIMILARITY):
     return -(-part * (a + b) // (whole + part))
 
 
-def signatures(shingles: np.ndarray, similarity: tuple[int, int] = SIMILARITY) -> np.ndarray:
-    """Hashes of which similar sets always share one.
+def signatures(shingles: np.ndarray, similarity: tuple[int, int] = SIMILARITY) -> tuple[np.ndarray, list[int]]:
+    """Hashes of which similar sets always share some, and how many of them a set may ignore.
 
     Sets that are similar enough differ in at most ``d`` elements, counted in
-    both.  Dealing the elements into ``d + 3`` parts by hash leaves at least
-    three parts equal, so one part with elements in it is equal unless three
-    of a set's parts are empty; only then do empty parts count too.  ``d``
-    depends on size, so sets are banded such that partners lie in the same
-    band or the next, and a set signs for its own band and the one below.
+    both.  Dealing the elements into ``d + 2 * spare + 1`` parts by hash leaves
+    more than ``2 * spare`` parts equal, so each partner may ignore ``spare``
+    of its parts and they still meet.  Empty parts are ignored first.  ``d``
+    depends on size; sets are banded such that partners lie in the same band
+    or the next, and a set signs for its own band and the one below.  The
+    lowest bit of a hash tells which of the two.
     """
     part, whole = similarity
     if not len(shingles):
-        return shingles
+        return shingles, [0, 0]
     step = math.log(whole / part)
-    band = int(math.log(len(shingles)) / step + 1e-9)
-    out = []
-    for b in (band, band - 1):
-        most = math.exp(step * (b + 2))  # above any size of the two bands
-        parts = int(2 * most * (whole - part) / (whole + part)) + 3
+    own = int(math.log(len(shingles)) / step + 1e-9)
+    out, spare = [], [0, 0]
+    for band in (own, own - 1):
+        top = math.exp(step * (band + 1)) + 1e-6  # above any size of the band
+        most = int(top * (1 + whole / part) * (whole - part) / (whole + part))
+        ignored = min(8, max(1, int(top / 12)))
+        parts = most + 2 * ignored + 1
         at = (mixed(shingles ^ np.uint64(parts)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, dtype=np.uint64)
         np.add.at(sums, at, mixed(shingles))
         full = np.bincount(at, minlength=parts) > 0
-        signed = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64((b + 2) << 32)))
-        out.append(signed[full] if (~full).sum() < 3 else signed)
-    return np.concatenate(out)
+        signed = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64((band + 2) << 32))) & ~np.uint64(1) | np.uint64(band & 1)
+        empty = int((~full).sum())
+        out.append(signed[full] if empty <= ignored else signed)
+        spare[band & 1] = ignored - empty if empty <= ignored else ignored
+    return np.concatenate(out), spare
+
+
+# How soon a list counts as long; smaller values leave fewer lists to merge.
+SKIP = 0.001
 
 
 class OccurrenceSearch:
@@ -131,7 +142,7 @@ class OccurrenceSearch:
         need = int(least_overlap(size, smallest, self.similarity))
         lengths = self.bounds[mine + 1] - self.bounds[mine]
         order = np.argsort(-lengths, kind="stable")
-        aside = min(need - 1, int(need / (0.01 * math.log2(int(lengths[order[0]]) + 1) + 1)))
+        aside = min(need - 1, int(need / (SKIP * math.log2(int(lengths[order[0]]) + 1) + 1)))
         long, short = mine[order[:aside]], mine[order[aside:]]
         merged = heapq.merge(*[(self.keys[self.bounds[e]:self.bounds[e + 1]] - e * self.n).tolist() for e in short.tolist() if self.bounds[e + 1] - self.bounds[e] > 1])
         for c, seen in itertools.groupby(merged):
@@ -156,26 +167,33 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     keep a row each; a null id stays alone.  An empty table gives no rows.
 
     Equal sets collapse to one representative.  Representatives that share a
-    signature may be similar; these candidates are gathered into clusters,
-    and only their texts are read again.  A task searches a block of
+    signature may be similar, but for signatures that many share and a set can
+    do without.  These candidates are gathered into clusters, and only their
+    texts are read again.  A task searches a block of
     clusters; a cluster above the block size is cut into sub-blocks, and each
     pair of these is searched, so no task holds a whole large cluster.
     """
     def describe(batches):
         for b in batches:
             sets = shingle_sets(b["text"], width)
-            rows = [(len(s), *_digest(s), signatures(s, similarity).view(np.int64)) for s in sets]
+            rows = [(len(s), *_digest(s), *signatures(s, similarity)) for s in sets]
             yield pd.DataFrame({
-                "doc_id": b["doc_id"].astype("Int64"), "n": [r[0] for r in rows], "d1": [r[1] for r in rows], "d2": [r[2] for r in rows], "signs": [r[3] for r in rows]})
+                "doc_id": b["doc_id"].astype("Int64"), "n": [r[0] for r in rows], "d1": [r[1] for r in rows], "d2": [r[2] for r in rows], "signs": [r[3].view(np.int64) for r in rows], "spare": [r[4] for r in rows]})
 
     source = docs.select("doc_id", "text")
-    described = stored(source.mapInPandas(describe, "doc_id long, n long, d1 long, d2 long, signs array<long>"), "ngram-join")
+    described = stored(source.mapInPandas(describe, "doc_id long, n long, d1 long, d2 long, signs array<long>, spare array<int>"), "ngram-join")
     full = described.where("n > 0 and doc_id is not null")
-    same = full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by("signs", "doc_id").alias("signs"))
+    same = full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("signs", "spare"), "doc_id").alias("of"))
     # A representative can stand for several sets only when ids repeat.
-    signed = stored(same.select("rep", F.explode("signs").alias("sign")), "ngram-join")
-    shared = signed.groupBy("sign").agg(F.min("rep").alias("a"), F.max("rep").alias("z")).where("a < z").select("sign", "a")
-    clusters = components(signed.join(shared, "sign").select("a", F.col("rep").alias("b")).where("a <> b").distinct())
+    same = stored(same, "ngram-join")
+    signed = same.select("rep", F.explode("of.signs").alias("sign")).repartition("sign")  # one shuffle serves the counts and the join
+    shared = signed.groupBy("sign").agg(F.min("rep").alias("a"), F.max("rep").alias("z"), F.count(F.lit(1)).alias("n")).where("a < z").drop("z")
+    met = stored(signed.join(shared, "sign"), "ngram-join")
+    band = F.col("sign").bitwiseAND(1).cast("int")
+    rank = F.row_number().over(Window.partitionBy("rep", "band").orderBy(F.desc("n"), "sign"))  # at most one row per part of a set
+    common = met.where(F.col("n") > COMMON).withColumn("band", band).withColumn("rank", rank).join(same.select("rep", "of.spare"), "rep")
+    kept = met.where(F.col("n") <= COMMON).select("a", "rep").union(common.where(F.col("rank") > F.get("spare", "band")).select("a", "rep"))
+    clusters = components(kept.select("a", F.col("rep").alias("b")).where("a <> b").distinct())
     links = _search(source, clusters, width, similarity)
     copies = described.where("n > 0 and doc_id is not null").select("doc_id", "d1", "d2", "n").join(same.select("d1", "d2", "n", "rep"), ["d1", "d2", "n"])
     edges = links.union(copies.select(F.col("rep").alias("a"), F.col("doc_id").alias("b")))
