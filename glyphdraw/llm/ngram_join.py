@@ -43,7 +43,7 @@ def shingle_sets(texts, width: int = SHINGLE):
         word = hashed.read(data).of(first, end)
         cuts = np.searchsorted(first, np.cumsum([0, *(len(t) + 1 for t in texts_)]))
         run = np.zeros(len(word), dtype=np.uint64)
-        for k in range(width):
+        for k in range(min(width, len(word))):
             run[:len(word) - k] = mixed(run[:len(word) - k] + word[k:] + np.uint64(k + 1))
         for a, b in itertools.pairwise(cuts.tolist()):
             if b - a >= width:
@@ -158,7 +158,7 @@ class OccurrenceSearch:
                 yield c
 
 
-def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int, int] = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Groups of documents linked by similar sets of word runs: ``doc_id, n_shingles, component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links.  A
@@ -169,9 +169,9 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     Equal sets collapse to one representative.  Representatives that share a
     signature may be similar, but for signatures that many share and a set can
     do without.  These candidates are gathered into clusters, and only their
-    texts are read again.  A task searches a block of
-    clusters; a cluster above the block size is cut into sub-blocks, and each
-    pair of these is searched, so no task holds a whole large cluster.
+    texts are read again.  A task searches at most twice ``block`` sets: some
+    small clusters, or two parts of a large one, which is cut by set size and
+    then into sub-blocks that meet in pairs.
     """
     def describe(batches):
         for b in batches:
@@ -194,7 +194,8 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     common = met.where(F.col("n") > COMMON).withColumn("band", band).withColumn("rank", rank).join(same.select("rep", "of.spare"), "rep")
     kept = met.where(F.col("n") <= COMMON).select("a", "rep").union(common.where(F.col("rank") > F.get("spare", "band")).select("a", "rep"))
     clusters = components(kept.select("a", F.col("rep").alias("b")).where("a <> b").distinct())
-    links = _search(source, clusters, width, similarity)
+    sized = clusters.join(same.select(F.col("rep").alias("id"), "n"), "id")
+    links = _search(source, sized, width, similarity, block)
     copies = described.where("n > 0 and doc_id is not null").select("doc_id", "d1", "d2", "n").join(same.select("d1", "d2", "n", "rep"), ["d1", "d2", "n"])
     edges = links.union(copies.select(F.col("rep").alias("a"), F.col("doc_id").alias("b")))
     found = components(edges.where("a <> b")).withColumnRenamed("id", "__member")
@@ -208,17 +209,21 @@ def _digest(s: np.ndarray) -> tuple[int, int]:
         return int(mixed(s).sum(dtype=np.uint64).astype(np.int64)), int(mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
-    """Links ``a, b`` between the sets of each cluster."""
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    total = clusters.count()
-    bins = max(1, math.ceil(total / BLOCK))
-    placed = clusters.join(sizes, "component").withColumn("cuts", F.ceil(F.col("members") / BLOCK).cast("int"))
+def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tuple[int, int], block: int) -> DataFrame:
+    """Links ``a, b`` between the sets of each cluster (``id, component, n``)."""
+    bins = max(1, math.ceil(clusters.count() / block))
+    step = math.log(similarity[1] / similarity[0])
+    band = F.floor(F.log(F.col("n")) / step + 1e-9).cast("int")
+    members = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    # Similar sets lie in the same band of sizes or the next, so a large cluster falls apart by size.
+    units = clusters.join(members, "component").select(
+        "id", "component", F.explode(F.when(F.col("members") > block, F.array(band, band - 1)).otherwise(F.array(F.lit(-2)))).alias("unit"))
+    cuts = units.groupBy("component", "unit").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("cuts"))
     own = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
-    # A sub-block meets every sub-block of its cluster once; a small cluster has one and shares its bin.
+    # A sub-block meets every sub-block of its unit once; a small cluster has one and shares its bin.
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    dealt = placed.select(
-        "id", F.when(F.col("cuts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins))).alias("bin"), "cuts", F.inline(pairs))
+    dealt = units.join(cuts, ["component", "unit"]).select(
+        "id", F.when(F.col("unit") > -2, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins))).alias("bin"), "unit", F.inline(pairs))
     texts = source.join(clusters.select(F.col("id").alias("__member")), F.col("doc_id") == F.col("__member"), "left_semi")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
@@ -227,8 +232,8 @@ def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tupl
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
     return stored(
-        dealt.join(texts.dropDuplicates(["doc_id"]), F.col("id") == F.col("doc_id")).select("id", "text", "bin", "cuts", "i", "j")
-        .groupBy("bin", "cuts", "i", "j").applyInPandas(search, "a long, b long"), "ngram-join")
+        dealt.join(texts.dropDuplicates(["doc_id"]), F.col("id") == F.col("doc_id")).select("id", "text", "bin", "unit", "i", "j")
+        .groupBy("bin", "unit", "i", "j").applyInPandas(search, "a long, b long"), "ngram-join")
 
 
 def drop_similar(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
