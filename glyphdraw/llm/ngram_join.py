@@ -183,15 +183,15 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     source = docs.select("doc_id", "text")
     described = stored(source.mapInPandas(describe, "doc_id long, n long, d1 long, d2 long, signs array<long>, spare array<int>"), "ngram-join")
     full = described.where("n > 0 and doc_id is not null")
-    same = full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("signs", "spare"), "doc_id").alias("of"))
+    same = full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by("signs", "doc_id").alias("signs"), F.min_by("spare", "doc_id").alias("spare"))
     # A representative can stand for several sets only when ids repeat.
-    same = stored(same, "ngram-join")
-    signed = same.select("rep", F.explode("of.signs").alias("sign")).repartition("sign")  # one shuffle serves the counts and the join
+    signed = same.select("rep", F.explode("signs").alias("sign")).repartition("sign")  # one shuffle serves the counts and the join
+    same = stored(same.drop("signs"), "ngram-join")
     shared = signed.groupBy("sign").agg(F.min("rep").alias("a"), F.max("rep").alias("z"), F.count(F.lit(1)).alias("n")).where("a < z").drop("z")
     met = stored(signed.join(shared, "sign"), "ngram-join")
     band = F.col("sign").bitwiseAND(1).cast("int")
     rank = F.row_number().over(Window.partitionBy("rep", "band").orderBy(F.desc("n"), "sign"))  # at most one row per part of a set
-    common = met.where(F.col("n") > COMMON).withColumn("band", band).withColumn("rank", rank).join(same.select("rep", "of.spare"), "rep")
+    common = met.where(F.col("n") > COMMON).withColumn("band", band).withColumn("rank", rank).join(same.select("rep", "spare"), "rep")
     kept = met.where(F.col("n") <= COMMON).select("a", "rep").union(common.where(F.col("rank") > F.get("spare", "band")).select("a", "rep"))
     clusters = components(kept.select("a", F.col("rep").alias("b")).where("a <> b").distinct())
     sized = clusters.join(same.select(F.col("rep").alias("id"), "n"), "id")
