@@ -18,7 +18,7 @@ ship_by_value(__name__)
 
 SHINGLE = 3
 SIMILARITY = (90, 100)
-BLOCK = 8000
+BLOCK = 2_000_000  # shingles
 # A signature of more sets than this is ignored where the set can spare it.
 COMMON = 16
 
@@ -169,7 +169,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     Equal sets collapse to one representative.  Representatives that share a
     signature may be similar, but for signatures that many share and a set can
     do without.  These candidates are gathered into clusters, and only their
-    texts are read again.  A task searches at most twice ``block`` sets: some
+    texts are read again.  A task searches about twice ``block`` shingles: some
     small clusters, or two parts of a large one, which is cut by set size and
     then into sub-blocks that meet in pairs.
     """
@@ -211,14 +211,14 @@ def _digest(s: np.ndarray) -> tuple[int, int]:
 
 def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tuple[int, int], block: int) -> DataFrame:
     """Links ``a, b`` between the sets of each cluster (``id, component, n``)."""
-    bins = max(1, math.ceil(clusters.count() / block))
+    bins = max(1, math.ceil((clusters.agg(F.sum("n")).first()[0] or 0) / block))
     step = math.log(similarity[1] / similarity[0])
     band = F.floor(F.log(F.col("n")) / step + 1e-9).cast("int")
-    members = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    members = clusters.groupBy("component").agg(F.sum("n").alias("shingles"))
     # Similar sets lie in the same band of sizes or the next, so a large cluster falls apart by size.
     units = clusters.join(members, "component").select(
-        "id", "component", F.explode(F.when(F.col("members") > block, F.array(band, band - 1)).otherwise(F.array(F.lit(-2)))).alias("unit"))
-    cuts = units.groupBy("component", "unit").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("cuts"))
+        "id", "component", "n", F.explode(F.when(F.col("shingles") > block, F.array(band, band - 1)).otherwise(F.array(F.lit(-2)))).alias("unit"))
+    cuts = units.groupBy("component", "unit").agg(F.ceil(F.sum("n") / block).cast("int").alias("cuts"))
     own = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
     # A sub-block meets every sub-block of its unit once; a small cluster has one and shares its bin.
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
