@@ -19,8 +19,8 @@ ship_by_value(__name__)
 SHINGLE = 3
 SIMILARITY = (90, 100)
 BLOCK = 2_000_000  # shingles
-# A signature of more sets than this is ignored where the set can spare it.
-COMMON = 16
+# Size of the counted slice of shingles, as a multiple of the share in which similar sets may differ.
+SLICE = 2
 
 # Bytes that end a word (space and the control characters from tab to carriage return), and A-Z lower-cased.
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -63,37 +63,19 @@ def least_overlap(a, b, similarity: tuple[int, int] = SIMILARITY):
     return -(-part * (a + b) // (whole + part))
 
 
-def signatures(shingles: np.ndarray, similarity: tuple[int, int] = SIMILARITY) -> tuple[np.ndarray, list[int]]:
-    """Hashes of which similar sets always share some, and how many of them a set may ignore.
+def rare_part(shingles: np.ndarray, similarity: tuple[int, int] = SIMILARITY) -> tuple[np.ndarray, int]:
+    """The shingles by which similar sets find each other, and how many of the most common ones to ignore.
 
-    Sets that are similar enough differ in at most ``d`` elements, counted in
-    both.  Dealing the elements into ``d + 2 * spare + 1`` parts by hash leaves
-    more than ``2 * spare`` parts equal, so each partner may ignore ``spare``
-    of its parts and they still meet.  Empty parts are ignored first.  ``d``
-    depends on size; sets are banded such that partners lie in the same band
-    or the next, and a set signs for its own band and the one below.  The
-    lowest bit of a hash tells which of the two.
+    Under any order of all shingles, similar sets share one of their first
+    ``n - least overlap + 1``.  The order used here begins with a fixed slice
+    of the hash range, rarest first, and goes on by hash.  So only the slice
+    has to be counted over the corpus, and passages that many documents quote
+    come last.
     """
     part, whole = similarity
-    if not len(shingles):
-        return shingles, [0, 0]
-    step = math.log(whole / part)
-    own = int(math.log(len(shingles)) / step + 1e-9)
-    out, spare = [], [0, 0]
-    for band in (own, own - 1):
-        top = math.exp(step * (band + 1)) + 1e-6  # above any size of the band
-        most = int(top * (1 + whole / part) * (whole - part) / (whole + part))
-        ignored = min(8, max(1, int(top / 12)))
-        parts = most + 2 * ignored + 1
-        at = (mixed(shingles ^ np.uint64(parts)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, dtype=np.uint64)
-        np.add.at(sums, at, mixed(shingles))
-        full = np.bincount(at, minlength=parts) > 0
-        signed = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64((band + 2) << 32))) & ~np.uint64(1) | np.uint64(band & 1)
-        empty = int((~full).sum())
-        out.append(signed[full] if empty <= ignored else signed)
-        spare[band & 1] = ignored - empty if empty <= ignored else ignored
-    return np.concatenate(out), spare
+    first = len(shingles) + part * -len(shingles) // whole + 1 if len(shingles) else 0
+    counted = int(np.searchsorted(shingles, np.uint64(min(2**64 - 1, SLICE * (whole - part) * 2**64 // whole))))
+    return shingles[:max(first, counted)], max(0, counted - first)
 
 
 # How soon a list counts as long; smaller values leave fewer lists to merge.
@@ -166,34 +148,34 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     linked with nothing.  Documents with equal ids count as one vertex and
     keep a row each; a null id stays alone.  An empty table gives no rows.
 
-    Equal sets collapse to one representative.  Representatives that share a
-    signature may be similar, but for signatures that many share and a set can
-    do without.  These candidates are gathered into clusters, and only their
-    texts are read again.  A task searches about twice ``block`` shingles: some
+    Equal sets collapse to one representative.  Representatives of like size
+    that share one of their rarest shingles may be similar.  These candidates
+    are gathered into clusters, and only their texts are read again.  A task searches about twice ``block`` shingles: some
     small clusters, or two parts of a large one, which is cut by set size and
     then into sub-blocks that meet in pairs.
     """
     def describe(batches):
         for b in batches:
             sets = shingle_sets(b["text"], width)
-            rows = [(len(s), *_digest(s), *signatures(s, similarity)) for s in sets]
+            rows = [(len(s), *_digest(s), *rare_part(s, similarity)) for s in sets]
             yield pd.DataFrame({
                 "doc_id": b["doc_id"].astype("Int64"), "n": [r[0] for r in rows], "d1": [r[1] for r in rows], "d2": [r[2] for r in rows], "signs": [r[3].view(np.int64) for r in rows], "spare": [r[4] for r in rows]})
 
     source = docs.select("doc_id", "text")
-    described = stored(source.mapInPandas(describe, "doc_id long, n long, d1 long, d2 long, signs array<long>, spare array<int>"), "ngram-join")
+    described = stored(source.mapInPandas(describe, "doc_id long, n long, d1 long, d2 long, signs array<long>, spare int"), "ngram-join")
     full = described.where("n > 0 and doc_id is not null")
     same = full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by("signs", "doc_id").alias("signs"), F.min_by("spare", "doc_id").alias("spare"))
     # A representative can stand for several sets only when ids repeat.
     signed = same.select("rep", F.explode("signs").alias("sign")).repartition("sign")  # one shuffle serves the counts and the join
     same = stored(same.drop("signs"), "ngram-join")
-    shared = signed.groupBy("sign").agg(F.min("rep").alias("a"), F.max("rep").alias("z"), F.count(F.lit(1)).alias("n")).where("a < z").drop("z")
-    met = stored(signed.join(shared, "sign"), "ngram-join")
-    band = F.col("sign").bitwiseAND(1).cast("int")
-    rank = F.row_number().over(Window.partitionBy("rep", "band").orderBy(F.desc("n"), "sign"))  # at most one row per part of a set
-    common = met.where(F.col("n") > COMMON).withColumn("band", band).withColumn("rank", rank).join(same.select("rep", "spare"), "rep")
-    kept = met.where(F.col("n") <= COMMON).select("a", "rep").union(common.where(F.col("rank") > F.get("spare", "band")).select("a", "rep"))
-    clusters = components(kept.select("a", F.col("rep").alias("b")).where("a <> b").distinct())
+    shared = signed.groupBy("sign").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    place = F.row_number().over(Window.partitionBy("rep").orderBy(F.desc("sets"), "sign"))  # at most one row per shingle of a set
+    band = _band(similarity)
+    met = stored(
+        signed.join(shared, "sign").withColumn("place", place).join(same.select("rep", "n", "spare"), "rep").where("place > spare")
+        .select("rep", "sign", F.explode(F.array(band, band - 1)).alias("band")), "ngram-join")
+    least = met.groupBy("sign", "band").agg(F.min("rep").alias("a"))
+    clusters = components(met.join(least, ["sign", "band"]).select("a", F.col("rep").alias("b")).where("a <> b").distinct())
     sized = clusters.join(same.select(F.col("rep").alias("id"), "n"), "id")
     links = _search(source, sized, width, similarity, block)
     copies = described.where("n > 0 and doc_id is not null").select("doc_id", "d1", "d2", "n").join(same.select("d1", "d2", "n", "rep"), ["d1", "d2", "n"])
@@ -209,13 +191,17 @@ def _digest(s: np.ndarray) -> tuple[int, int]:
         return int(mixed(s).sum(dtype=np.uint64).astype(np.int64)), int(mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _band(similarity: tuple[int, int]):
+    """Band of the set size ``n``; similar sets lie in the same band or the next."""
+    return F.floor(F.log(F.col("n")) / math.log(similarity[1] / similarity[0]) + 1e-9).cast("int")
+
+
 def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tuple[int, int], block: int) -> DataFrame:
     """Links ``a, b`` between the sets of each cluster (``id, component, n``)."""
     bins = max(1, math.ceil((clusters.agg(F.sum("n")).first()[0] or 0) / block))
-    step = math.log(similarity[1] / similarity[0])
-    band = F.floor(F.log(F.col("n")) / step + 1e-9).cast("int")
+    band = _band(similarity)
     members = clusters.groupBy("component").agg(F.sum("n").alias("shingles"))
-    # Similar sets lie in the same band of sizes or the next, so a large cluster falls apart by size.
+    # A large cluster falls apart by size.
     units = clusters.join(members, "component").select(
         "id", "component", "n", F.explode(F.when(F.col("shingles") > block, F.array(band, band - 1)).otherwise(F.array(F.lit(-2)))).alias("unit"))
     cuts = units.groupBy("component", "unit").agg(F.ceil(F.sum("n") / block).cast("int").alias("cuts"))
@@ -232,7 +218,7 @@ def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tupl
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
     return stored(
-        dealt.join(texts.dropDuplicates(["doc_id"]), F.col("id") == F.col("doc_id")).select("id", "text", "bin", "unit", "i", "j")
+        dealt.join(texts.distinct(), F.col("id") == F.col("doc_id")).select("id", "text", "bin", "unit", "i", "j")
         .groupBy("bin", "unit", "i", "j").applyInPandas(search, "a long, b long"), "ngram-join")
 
 
