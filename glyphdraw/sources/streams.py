@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.session import configure
-from glyphdraw.sources.tables import table_path
+from glyphdraw.sources.tables import current_version, table_path
 
 
 ship_by_value(__name__)
@@ -24,9 +24,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``name`` of ``data_dir`` (a file or a folder of files)."""
+    """Stream the Parquet table ``name`` of ``data_dir`` (a file or a folder of files).
+
+    Of a table stored in versions, the version that is newest at the start is streamed.
+    """
     configure(spark)
     path = table_path(data_dir, name)
+    path = current_version(spark, path) or path
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

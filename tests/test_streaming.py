@@ -193,3 +193,12 @@ def test_console_sink_shows_every_row(spark, data_dir, tmp_path):
         assert sum(p["numInputRows"] for p in query.recentProgress) == 7
     finally:
         query.stop()
+
+
+def test_a_replaced_table_is_streamed_in_its_newest_version(spark, tmp_path):
+    from glyphdraw.sources.tables import replace_table
+    from glyphdraw.streaming.counts import streaming_char_frequency
+
+    for name in ("古い町", "町"):  # made-up town names
+        replace_table(spark.createDataFrame([(name,)], "machi_jp string"), f"{tmp_path}/address_book.parquet")
+    assert [tuple(r) for r in streaming_char_frequency(spark, str(tmp_path)).collect()] == [("町", 1)]
