@@ -19,7 +19,8 @@ ship_by_value(__name__)
 PASSAGE = 100
 ANCHOR = 32
 NULL_ID = -(1 << 63)
-SPANS = "anchor long, content long, doc long, first int, starts int, copy boolean"
+KEY = ["doc", "body"]  # id and text hash
+SPANS = "anchor long, content long, doc long, body long, first int, starts int, copy boolean"
 
 
 def _leftmost_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,8 +55,8 @@ def spans(data: np.ndarray, hashed: RunningHash, passage: int = PASSAGE, anchor:
 
 def _earlier_copies(frame: pd.DataFrame, by: list[str]) -> np.ndarray:
     """True for rows whose ``by`` values also occur at an earlier place in the corpus."""
-    order = np.lexsort((frame["first"], frame["doc"], *[frame[c] for c in reversed(by)]))
-    rows = frame[[*by, "doc", "first"]].to_numpy()[order]
+    order = np.lexsort((frame["first"], frame["body"], frame["doc"], *[frame[c] for c in reversed(by)]))
+    rows = frame[[*by, *KEY, "first"]].to_numpy()[order]
     opens = np.r_[True, (rows[1:, :len(by)] != rows[:-1, :len(by)]).any(axis=1)]
     leader = rows[np.flatnonzero(opens)[np.cumsum(opens) - 1]] if len(rows) else rows
     copy = np.empty(len(rows), dtype=bool)
@@ -69,16 +70,16 @@ def _read_spans(passage: int):
         hashed = RunningHash()
         for b in batches:
             found = []
-            for doc, text in zip(b["doc"], b["text"]):
+            for doc, body, text in zip(b["doc"], b["body"], b["text"]):
                 data = np.frombuffer(utf8(text), np.uint8)
                 if len(data) >= passage:
                     names, content, first, count = spans(data, hashed, passage)
-                    found.append((names, content, np.full(len(first), doc), first.astype(np.int32), count.astype(np.int32)))
+                    found.append((names, content, np.full(len(first), doc), np.full(len(first), body), first.astype(np.int32), count.astype(np.int32)))
             if found:
-                rows = pd.DataFrame(dict(zip(["anchor", "content", "doc", "first", "starts"], map(np.concatenate, zip(*found)))))
+                rows = pd.DataFrame(dict(zip(["anchor", "content", *KEY, "first", "starts"], map(np.concatenate, zip(*found)))))
                 rows["copy"] = _earlier_copies(rows, ["anchor", "content"])
                 # Known copies need no comparison: spread them.
-                rows.loc[rows["copy"], "anchor"] = rows.loc[rows["copy"], "doc"]
+                rows.loc[rows["copy"], "anchor"] = rows["doc"] ^ rows["body"]
                 yield rows
 
     return read
@@ -86,9 +87,9 @@ def _read_spans(passage: int):
 
 def _compare_spans(batches):
     """Mark copies among the spans of a partition, and keep spans whose anchor occurs with other content for a closer look."""
-    rows = pd.concat([*batches, pd.DataFrame(columns=["anchor", "content", "doc", "first", "starts", "copy"])], ignore_index=True)
+    rows = pd.concat([*batches, pd.DataFrame(columns=["anchor", "content", *KEY, "first", "starts", "copy"])], ignore_index=True)
     known = rows[rows["copy"].astype(bool)]
-    rows = rows[~rows["copy"].astype(bool)].astype({"anchor": "int64", "content": "int64", "doc": "int64", "first": "int32", "starts": "int32"})
+    rows = rows[~rows["copy"].astype(bool)].astype({"anchor": "int64", "content": "int64", "doc": "int64", "body": "int64", "first": "int32", "starts": "int32"})
     copy = _earlier_copies(rows, ["anchor", "content"])
     yield pd.concat([known, rows[copy].assign(copy=True)])
     rest = rows[~copy].drop_duplicates(["anchor", "content"])
@@ -99,7 +100,7 @@ def _compare_passages(passage: int):
     def compare(batches):
         """Compare the single passages of spans with equal anchors; yields stretches to remove."""
         hashed = RunningHash()
-        rows = pd.concat([*batches, pd.DataFrame(columns=["anchor", "doc", "first", "bytes"])], ignore_index=True).sort_values("anchor", kind="stable")
+        rows = pd.concat([*batches, pd.DataFrame(columns=["anchor", *KEY, "first", "bytes"])], ignore_index=True).sort_values("anchor", kind="stable")
         part = (np.arange(len(rows)) // 20_000)
         part = pd.Series(part, index=rows.index).groupby(rows["anchor"]).transform("min")
         for _, group in rows.groupby(part):
@@ -109,12 +110,12 @@ def _compare_passages(passage: int):
             step = np.arange(sizes.sum()) - np.repeat(np.cumsum(np.r_[0, sizes[:-1]]), sizes)
             at = np.repeat(lead, sizes) + step
             each = pd.DataFrame({
-                "name": hashed.of(at, at + passage).view(np.int64), "doc": np.repeat(group["doc"].to_numpy(np.int64), sizes),
+                "name": hashed.of(at, at + passage).view(np.int64), **{k: np.repeat(group[k].to_numpy(np.int64), sizes) for k in KEY},
                 "first": np.repeat(group["first"].to_numpy(np.int64), sizes) + step})
             each = each[_earlier_copies(each, ["name"])]
-            doc, first = each["doc"].to_numpy(), each["first"].to_numpy()
-            opens = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (first[1:] != first[:-1] + 1)]) if len(each) else np.zeros(0, int)
-            yield pd.DataFrame({"doc": doc[opens], "first": first[opens], "starts": np.diff(np.r_[opens, len(doc)])})
+            doc, body, first = (each[c].to_numpy() for c in (*KEY, "first"))
+            opens = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (body[1:] != body[:-1]) | (first[1:] != first[:-1] + 1)]) if len(each) else np.zeros(0, int)
+            yield pd.DataFrame({"doc": doc[opens], "body": body[opens], "first": first[opens], "starts": np.diff(np.r_[opens, len(doc)])})
 
     return compare
 
@@ -144,11 +145,11 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
 
     A byte goes when a string of ``passage`` bytes that covers it also starts
     earlier, in a document with a smaller id or before it in the same one.
-    Strings are judged on the input and never cross documents.  ``kept`` holds
+    Different texts under one id, or without an id, are documents of their own,
+    ordered by text hash.  Strings are judged on the input and never cross documents.  ``kept`` holds
     the remaining bytes, which need not be whole characters.  Null texts are
-    empty and texts shorter than a passage stay whole.  Ids are expected to
-    identify texts; rows equal in both are one document, so none is a copy of
-    the other.
+    empty and texts shorter than a passage stay whole.  Rows equal in
+    id and text are one document, so none is a copy of the other.
 
     Every text is cut into spans of passage starts that share an anchor.
     Equal spans are found by hash, after each task has set aside the copies it
@@ -156,23 +157,23 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     as the ends of a copied stretch, are read again and compared passage by
     passage.
     """
-    source = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"))
-    found = source.select("doc", "text").mapInPandas(_read_spans(passage), SPANS).repartition("anchor").mapInPandas(_compare_spans, SPANS)
+    source = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), F.xxhash64("text").alias("body"))
+    found = source.select(*KEY, "text").mapInPandas(_read_spans(passage), SPANS).repartition("anchor").mapInPandas(_compare_spans, SPANS)
     found = stored(found, "passages")
-    close = found.where("not copy").select("doc", F.struct("anchor", "first", "starts").alias("span"))
+    close = found.where("not copy").select(*KEY, F.struct("anchor", "first", "starts").alias("span"))
 
     def read_again(batches):
         for b in batches:
             out = []
-            for doc, text, looks in zip(b["doc"], b["text"], b["looks"]):
+            for doc, body, text, looks in zip(b["doc"], b["body"], b["text"], b["looks"]):
                 data = utf8(text)
-                out += [(s["anchor"], doc, s["first"], data[s["first"]:s["first"] + s["starts"] + passage - 1]) for s in looks]
-            yield pd.DataFrame(out, columns=["anchor", "doc", "first", "bytes"])
-
-    looks = close.groupBy("doc").agg(F.collect_list("span").alias("looks"))
-    near = source.select("doc", "text").join(looks, "doc").mapInPandas(read_again, "anchor long, doc long, first int, bytes binary")
-    ends = stored(near.repartition("anchor").mapInPandas(_compare_passages(passage), "doc long, first int, starts int"), "passages")
-    cuts = found.where("copy").select("doc", "first", "starts").union(ends).groupBy("doc").agg(F.collect_list(F.struct("first", "starts")).alias("cuts"))
-    return source.join(cuts, "doc", "left").select("doc_id", "text", "cuts").mapInPandas(
+                out += [(s["anchor"], doc, body, s["first"], data[s["first"]:s["first"] + s["starts"] + passage - 1]) for s in looks]
+            yield pd.DataFrame(out, columns=["anchor", *KEY, "first", "bytes"])
+
+    looks = close.groupBy(*KEY).agg(F.collect_list("span").alias("looks"))
+    near = source.select(*KEY, "text").join(looks, KEY).mapInPandas(read_again, "anchor long, doc long, body long, first int, bytes binary")
+    ends = stored(near.repartition("anchor").mapInPandas(_compare_passages(passage), "doc long, body long, first int, starts int"), "passages")
+    cuts = found.where("copy").select(*KEY, "first", "starts").union(ends).groupBy(*KEY).agg(F.collect_list(F.struct("first", "starts")).alias("cuts"))
+    return source.join(cuts, KEY, "left").select("doc_id", "text", "cuts").mapInPandas(
         _cut_out(passage), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
