@@ -58,12 +58,6 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def without(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids[column]``; a null ``doc_id`` stays."""
-    other = ids.select(F.col(column).alias("__dropped_id")).where("__dropped_id is not null").distinct()
-    return docs.join(other, docs["doc_id"] == other["__dropped_id"], "left_anti")
-
-
 def utf8(text: str | None) -> bytes:
     """UTF-8 bytes of ``text`` (null: none)."""
     return b"" if text is None else text.encode("utf-8", "surrogatepass")

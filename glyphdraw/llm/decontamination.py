@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphdraw.llm.common import ascii_lower, without
+from glyphdraw.llm.common import ascii_lower
 
 # ASCII characters that end a word once A-Z is lower-cased: all but digits and a-z.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -103,5 +103,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark window, all columns kept."""
-    return without(docs, find_leaks(docs, benchmark, window).where("n_hit > 0"), "doc_id")
+    """The document rows without any benchmark window, all columns kept.
+
+    Rows are told apart by a hash of id and text, so each is judged by its own
+    text even when ids repeat or are null.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, window).where("n_hit > 0")
+    return docs.join(leaks.select(F.col("doc_id").alias("__leak")).distinct(), key == F.col("__leak"), "left_anti")

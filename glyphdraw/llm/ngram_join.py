@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.shipping import ship_by_value
-from glyphdraw.llm.common import RunningHash, chunks, components, mixed, stored, without
+from glyphdraw.llm.common import RunningHash, chunks, components, mixed, stored
 
 ship_by_value(__name__)
 
@@ -223,5 +223,17 @@ def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tupl
 
 
 def drop_similar(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
-    """One document of each group, the one with the smallest id, all columns kept."""
-    return without(docs, similar_groups(docs, width, similarity).where("component_id < doc_id"), "doc_id")
+    """One document row of each group, one with the smallest id, all columns kept.
+
+    Every row is a document of its own here, also when ids repeat or are null;
+    a null id comes last.  Rows are stored with a number, since numbers given
+    anew by a second read could differ.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "ngram-join")
+    groups = similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"), width, similarity).select(F.col("doc_id").alias("__row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    linked = groups.join(groups.where("component_id < __row").select("component_id").distinct(), "component_id")
+    named = stored(linked.join(rows.select("__row", "doc_id"), "__row"), "ngram-join")
+    kept = named.groupBy("component_id").agg(F.min(place)["__row"].alias("kept"))
+    dropped = named.join(kept, "component_id").where("__row <> kept").select("__row")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.llm.calibration import calibrated, isotonic
-from glyphdraw.llm.common import stored, training_rows, without
+from glyphdraw.llm.common import stored, training_rows
 
 ship_by_value(__name__)
 
@@ -173,5 +173,14 @@ def score(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject: float = REJECT) -> DataFrame:
-    """The documents that score under ``reject``, all columns kept."""
-    return without(docs, score(docs, labels).where(F.col("score") >= reject), "doc_id")
+    """The document rows that score under ``reject``, all columns kept.
+
+    Each row is judged by its own text, whatever its ``doc_id``.
+    """
+    lexicon, knots = learn(docs, labels)
+
+    @F.pandas_udf("double")
+    def rate(texts: pd.Series) -> pd.Series:
+        return pd.Series(calibrated(density(texts, lexicon, EXCEPTIONS), knots))
+
+    return docs.where(rate("text") < reject)
