@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.llm.common import crc
@@ -22,6 +24,8 @@ END = 1
 BLOCK_TOKENS = 3_000_000
 # The split rule of the byte-level vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A run of white space this long goes to the slower encoder: the split rule looks back over it, which overflows the stack of the fast one.
+LONG_RUN = 10_000
 # Ids of a byte-level vocabulary are ranked by frequency; the first ones say nothing about a topic.
 COMMON_IDS = 3000
 QUERY_TERMS = 12
@@ -34,6 +38,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Token ids of texts of any length; both of its encoders give the same ids."""
+
+    def __init__(self, ranks: dict[bytes, int], model: str):
+        self.fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.model, self.patient = model, None
+        self.long_run = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_RUN or not self.long_run.search(text):
+            return self.fast.encode_ordinary(text)
+        if self.patient is None:
+            self.patient = Tokenizer.from_str(self.model)
+            self.patient.encode_special_tokens = True
+        return self.patient.encode(text, add_special_tokens=False).ids
+
+
 class LexicalIndex:
     """BM25 inverted index over the token ids of one block of documents."""
 
@@ -136,7 +157,8 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
     length, a checksum of its ids, the document's token count, the sequence
     and the offset there.  A document is its text's ids and the end id;
     null and empty texts are the end id alone.  ``ranks_path`` names the
-    vocabulary's rank file (by default the one in ``TOKENIZER_DIR``).
+    vocabulary's rank file (by default the one in ``TOKENIZER_DIR``); the same
+    vocabulary as a ``tokenizers`` model lies beside it, ending in ``.json``.
 
     The index is sharded: each input partition is a shard, read in blocks of
     a bounded number of tokens, so no text is shuffled and a lost task is
@@ -144,10 +166,11 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
     ids go to sequences whose lengths are powers of two, so nothing is padded.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))  # one fixed vocabulary
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as model:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((read_ranks(path), model.read()))  # one fixed vocabulary
 
     def pack_shard(batches):
-        encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = Encoder(*vocabulary.value)
         sequences, names, block, size, known = None, [], [], 0, {}
 
         def fill():
@@ -159,7 +182,7 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
                 sequences = sequences or Sequences(int(shard) << 40, window)
                 ids = known.get(text)
                 if ids is None:
-                    ids = known[text] = np.array([*encoder.encode_ordinary(text or ""), END], dtype=np.uint32)
+                    ids = known[text] = np.array([*encoder.encode(text or ""), END], dtype=np.uint32)
                 names.append(None if pd.isna(doc_id) else int(doc_id))
                 block.append(ids)
                 size += len(ids)
