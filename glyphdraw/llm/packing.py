@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from glyphdraw.functions.shipping import ship_by_value
-from glyphdraw.llm.common import crc
+from glyphdraw.llm.common import crc, stored
 
 ship_by_value(__name__)
 
@@ -26,9 +26,6 @@ BLOCK_TOKENS = 3_000_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A run of white space this long goes to the slower encoder: the split rule looks back over it, which overflows the stack of the fast one.
 LONG_RUN = 10_000
-# Ids of a byte-level vocabulary are ranked by frequency; the first ones say nothing about a topic.
-COMMON_IDS = 3000
-QUERY_TERMS = 12
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -55,51 +52,67 @@ class Encoder:
         return self.patient.encode(text, add_special_tokens=False).ids
 
 
+class TermWeights:
+    """What BM25 needs to know of the whole corpus: the weight of each term id and the mean document length."""
+
+    def __init__(self, documents: int, tokens: int, terms: np.ndarray, holders: np.ndarray):
+        self.mean = tokens / max(1, documents)
+        self.idf = np.zeros(int(terms.max(initial=0)) + 1)
+        self.idf[terms] = np.log1p((documents - holders + 0.5) / (holders + 0.5))
+
+
 class LexicalIndex:
-    """BM25 inverted index over the token ids of one block of documents."""
+    """BM25 inverted index over all token ids of one block of documents, weighted by the whole corpus."""
 
-    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, documents: list[np.ndarray], corpus: TermWeights, k1: float = 1.2, b: float = 0.75):
         sizes = np.array([len(d) for d in documents])
         ids = np.concatenate(documents).astype(np.int64)
-        topical = ids >= COMMON_IDS
-        terms, tf = np.unique((ids * len(sizes) + np.repeat(np.arange(len(sizes)), sizes))[topical], return_counts=True)
-        self.term, self.doc = np.divmod(terms, len(sizes))
-        starts = np.flatnonzero(np.r_[True, self.term[1:] != self.term[:-1]]) if len(terms) else np.zeros(0, int)
-        self.starts = np.r_[starts, len(terms)]
-        df = np.diff(self.starts)
-        idf = np.log1p((len(sizes) - df + 0.5) / (df + 0.5))
-        of_term = np.repeat(np.arange(len(df)), df)
-        self.weight = idf[of_term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * sizes[self.doc] / sizes.mean()))
-        by_doc = np.lexsort((-np.where(df[of_term] > 1, self.weight, 0), self.doc))
-        self.terms_of, self.bounds = of_term[by_doc], np.searchsorted(self.doc[by_doc], np.arange(len(sizes) + 1))
-        self.shared = df > 1
-
-    def neighbours(self, doc: int, free: np.ndarray) -> np.ndarray:
-        """Free documents that share the most telling terms of ``doc``, best first."""
-        query = self.terms_of[self.bounds[doc]:self.bounds[doc + 1]][:QUERY_TERMS]
-        lists = [slice(self.starts[t], self.starts[t + 1]) for t in query if self.shared[t]]
-        if not lists:
-            return np.zeros(0, int)
-        scores = np.bincount(np.concatenate([self.doc[s] for s in lists]), np.concatenate([self.weight[s] for s in lists]), len(free)) * free
-        best = np.flatnonzero(scores)
-        return best[np.argsort(-scores[best], kind="stable")]
-
-
-def reading_order(documents: list[np.ndarray], window: int, filled: int = 0) -> Iterator[int]:
+        pairs, tf = np.unique(ids * len(sizes) + np.repeat(np.arange(len(sizes)), sizes), return_counts=True)
+        term, self.doc = np.divmod(pairs, len(sizes))
+        opens = np.r_[True, term[1:] != term[:-1]]
+        self.starts = np.r_[np.flatnonzero(opens), len(term)]
+        self.weight = corpus.idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * sizes[self.doc] / corpus.mean))
+        by_doc = np.argsort(self.doc, kind="stable")
+        self.terms_of = (np.cumsum(opens) - 1)[by_doc]
+        self.bounds = np.searchsorted(self.doc[by_doc], np.arange(len(sizes) + 1))
+        # Terms that many documents hold are summed faster as whole rows.
+        held = np.diff(self.starts)
+        wide = np.flatnonzero(held * 4 > len(sizes))
+        self.row = np.full(len(held), -1)
+        self.row[wide] = np.arange(len(wide))
+        self.rows = np.zeros((len(wide), len(sizes)))
+        row = np.repeat(self.row, held)
+        self.rows[row[row >= 0], self.doc[row >= 0]] = self.weight[row >= 0]
+
+    def neighbours(self, doc: int, free: np.ndarray) -> Iterator[int]:
+        """Free documents that share any term with ``doc``, best first."""
+        terms = self.terms_of[self.bounds[doc]:self.bounds[doc + 1]]
+        row = self.row[terms]
+        scores = np.bincount(row[row >= 0], minlength=len(self.rows)) @ self.rows
+        for t in terms[row < 0]:
+            some = slice(self.starts[t], self.starts[t + 1])
+            scores[self.doc[some]] += self.weight[some]  # a document stands once in each list
+        scores *= free
+        while scores[best := int(scores.argmax())] > 0:
+            yield best
+            scores[best] = 0
+
+
+def reading_order(documents: list[np.ndarray], corpus: TermWeights, window: int, filled: int = 0) -> Iterator[int]:
     """Every document of a block once, each window's seed followed by its best unused neighbours.
 
     ``filled`` tokens of the first window are taken.  The document that a
     window's end cuts seeds the next window; when a seed's neighbours run out,
     the next unused document takes over as seed.
     """
-    index, free = LexicalIndex(documents), np.ones(len(documents))
+    index, free = LexicalIndex(documents, corpus), np.ones(len(documents))
     for doc in range(len(documents)):
         near, cut = iter(()), True
         while doc is not None and free[doc]:
             free[doc] = 0
             yield int(doc)
             if cut or filled // window != (filled + len(documents[doc])) // window:
-                near, cut = iter(index.neighbours(doc, free)), False
+                near, cut = index.neighbours(doc, free), False
             filled += len(documents[doc])
             doc = next(near, None)
 
@@ -150,6 +163,26 @@ class Sequences:
         return frame.astype({"doc_id": "Int64"})
 
 
+def term_weights(encoded: DataFrame) -> TermWeights:
+    """Count documents, tokens and the documents of each term over the whole corpus (``ids``)."""
+    def count(batches):
+        holders, documents, tokens = np.zeros(0, np.int64), 0, 0
+        for b in batches:
+            for data in b["ids"]:
+                terms = np.unique(np.frombuffer(data, "<u4"))
+                if terms[-1] >= len(holders):
+                    holders = np.pad(holders, (0, int(terms[-1]) + 1 - len(holders)))
+                holders[terms] += 1
+                documents, tokens = documents + 1, tokens + len(data) // 4
+        held = np.flatnonzero(holders)
+        yield pd.DataFrame({"term": np.r_[-2, -1, held], "n": np.r_[documents, tokens, holders[held]]})
+
+    # At most one row per entry of the vocabulary.
+    counts = encoded.select("ids").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas().sort_values("term")
+    term, n = counts["term"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
+    return TermWeights(int(n[term == -2].sum()), int(n[term == -1].sum()), term[term >= 0], n[term >= 0])
+
+
 def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -> DataFrame:
     """Pack every document row into sequences of at most ``window`` token ids.
 
@@ -160,35 +193,44 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
     vocabulary's rank file (by default the one in ``TOKENIZER_DIR``); the same
     vocabulary as a ``tokenizers`` model lies beside it, ending in ``.json``.
 
-    The index is sharded: each input partition is a shard, read in blocks of
-    a bounded number of tokens, so no text is shuffled and a lost task is
-    simply read again.  Sequences run on from block to block.  A shard's last
+    The token ids are stored once, since terms are weighted by how many
+    documents of the whole corpus hold them.  The index is sharded: each
+    partition of the stored ids is a shard, read in blocks of a bounded number
+    of tokens, and neighbours are sought within a block.  So nothing is
+    shuffled and a lost task is simply read again.  Sequences run on from
+    block to block.  A shard's last
     ids go to sequences whose lengths are powers of two, so nothing is padded.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as model:
         vocabulary = docs.sparkSession.sparkContext.broadcast((read_ranks(path), model.read()))  # one fixed vocabulary
 
-    def pack_shard(batches):
+    def encode(batches):
         encoder = Encoder(*vocabulary.value)
-        sequences, names, block, size, known = None, [], [], 0, {}
+        for b in batches:
+            ids = [np.array([*encoder.encode(text or ""), END], dtype="<u4").tobytes() for text in b["text"]]
+            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "ids": ids})
+
+    encoded = stored(docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary"), "packing")
+    corpus = docs.sparkSession.sparkContext.broadcast(term_weights(encoded))  # bounded by the vocabulary
+
+    def pack_shard(batches):
+        sequences, names, block, size = None, [], [], 0
 
         def fill():
-            for i in reading_order(block, window, sequences.at):
+            for i in reading_order(block, corpus.value, window, sequences.at):
                 sequences.add(names[i], block[i])
 
         for b in batches:
-            for doc_id, text, shard in b.itertuples(index=False):
+            for doc_id, data, shard in b.itertuples(index=False):
                 sequences = sequences or Sequences(int(shard) << 40, window)
-                ids = known.get(text)
-                if ids is None:
-                    ids = known[text] = np.array([*encoder.encode(text or ""), END], dtype=np.uint32)
+                ids = np.frombuffer(data, "<u4")
                 names.append(None if pd.isna(doc_id) else int(doc_id))
                 block.append(ids)
                 size += len(ids)
                 if size >= BLOCK_TOKENS:
                     fill()
-                    names, block, size, known = [], [], 0, {}
+                    names, block, size = [], [], 0
                     yield sequences.rows()
         if sequences:
             if block:
@@ -196,4 +238,4 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
             sequences.finish()
             yield sequences.rows()
 
-    return docs.select("doc_id", "text", F.spark_partition_id().alias("shard")).mapInPandas(pack_shard, PIECES)
+    return encoded.select("doc_id", "ids", F.spark_partition_id().alias("shard")).mapInPandas(pack_shard, PIECES)
