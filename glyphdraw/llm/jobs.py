@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphdraw.llm import decontamination, extraction, line_dedup, neighbours, ngram_join, packing, passage_dedup, quality, sharding, toxicity
+from glyphdraw.llm import byte_pairs, decontamination, extraction, line_dedup, neighbours, ngram_join, packing, passage_dedup, quality, sharding, toxicity
 from glyphdraw.llm.common import held_out, table
 
 
@@ -68,3 +70,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, with its length in characters."""
     return extraction.extract(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document, and the bytes that they decode into, as digests.
+
+    ``ranks_path`` names the vocabulary's rank file (by default the multilingual one in ``TOKENIZER_DIR``).
+    """
+    ranks = packing.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_pairs.decode(byte_pairs.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
