@@ -28,7 +28,7 @@ POSITIVES, NEGATIVES = 5, 10
 HARD = (30, 90, 100)  # a negative's score lies between these parts of the positive's
 PIVOTS = 256  # at most; they are the top level of the tree and are known to every task
 PART = 5_000  # rows in one tree
-FANOUT, LEAF, BASE = 24, 64, 1.3
+FANOUT, LEAF, BASE = 8, 1_000, 1.3
 LOWEST, HIGHEST = -(2**62), 2**62
 
 
@@ -61,15 +61,17 @@ class CoverTree:
         self.norm = float(np.sqrt((self.vectors**2).sum(axis=1).max(initial=0)))
         self.whole = None if self.norm**2 < 2**52 else vectors  # larger products need integers to be exact
         self.points = lifted(self.vectors, self.norm)
-        self.below: list = []
+        self.below: dict[int, tuple] = {}
+        self.leaves: dict[int, tuple] = {}
         self.root = self._grow(np.arange(len(ids)), np.linalg.norm(self.points - self.points[:1], axis=1))
 
     def _grow(self, members: np.ndarray, distance: np.ndarray) -> int:
         """Add the node of ``members``, given their distance to its centre."""
-        node, radius = len(self.below), distance.max(initial=0)
-        self.below.append(members)
+        node, radius = len(self.below) + len(self.leaves), distance.max(initial=0)
         if len(members) <= LEAF or not radius:
+            self.leaves[node] = self.ids[members], self.labels[members], self.vectors[members], None if self.whole is None else self.whole[members]
             return node
+        self.below[node] = ()
         # The farthest row becomes the next centre until all are covered by the radius of the next level.
         centres, nearest, owner = [], np.full(len(members), np.inf), np.zeros(len(members), np.int64)
         while len(centres) < FANOUT and (not centres or nearest.max() > radius / BASE):
@@ -96,23 +98,24 @@ class CoverTree:
             _, node, bottom, top = heapq.heappop(agenda)
             if not ((top >= least) & (bottom <= high)).any():
                 continue
-            below = self.below[node]
-            if isinstance(below, tuple):
-                children, centres, angles = below
+            if node in self.below:
+                children, centres, angles = self.below[node]
                 bottoms, tops = score_bounds(point, centres, angles, self.norm)
                 fits = (tops[:, None] >= least) & (bottoms[:, None] <= high)
                 best = np.where(fits, np.minimum(tops[:, None], high), -np.inf).max(axis=1)
                 for i in np.flatnonzero(fits.any(axis=1)).tolist():
                     heapq.heappush(agenda, (-best[i], int(children[i]), bottoms[i], tops[i]))
                 continue
-            members = below[((self.labels[below] == label) == same) & (self.ids[below] != own)]
-            scores = self.vectors[members].astype(np.int64) @ query if exact else (self.vectors[members] @ point).astype(np.int64)
-            for w in range(len(low)):
+            ids, labels, vectors, whole = self.leaves[node]
+            scores = (vectors.astype(np.int64) if whole is None else whole) @ query if exact else (vectors @ point).astype(np.int64)
+            fits = np.flatnonzero((scores >= least.min()) & (scores <= high.max()) & ((labels == label) == same) & (ids != own))
+            ids, scores = ids[fits], scores[fits]
+            for w in range(len(low)) if len(fits) else ():
                 inside = (scores >= least[w]) & (scores <= high[w])
                 if inside.any():
-                    ids, values = np.r_[found[w][0], self.ids[members[inside]]], np.r_[found[w][1], scores[inside]]
-                    first = np.lexsort((ids, -values))[:k]
-                    found[w] = ids[first], values[first]
+                    some, values = np.r_[found[w][0], ids[inside]], np.r_[found[w][1], scores[inside]]
+                    first = np.lexsort((some, -values))[:k]
+                    found[w] = some[first], values[first]
                     if len(first) == k:
                         least[w] = values[first[-1]]
         for w, (ids, values) in enumerate(found):

@@ -26,6 +26,7 @@ def brute_force(rows, anchors, positives=5, negatives=10):
 @pytest.mark.parametrize("size", [1, 3000])
 def test_negatives_equal_a_plain_scan(spark, monkeypatch, size):
     monkeypatch.setattr(hard_negatives.in_cells, "__defaults__", (12, 150))
+    monkeypatch.setattr(hard_negatives, "LEAF", 20)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(9, 8))
     data = centres[rng.integers(9, size=900)] + rng.normal(size=(900, 8)) * rng.choice([0.05, 0.6, 3], size=(900, 1))
