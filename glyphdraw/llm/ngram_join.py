@@ -19,6 +19,7 @@ ship_by_value(__name__)
 SHINGLE = 3
 SIMILARITY = (90, 100)
 BLOCK = 2_000_000  # shingles
+SENT = 500_000  # shingles that a task hands over at once
 # Size of the counted slice of shingles, as a multiple of the share in which similar sets may differ.
 SLICE = 2
 
@@ -154,20 +155,27 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
     small clusters, or two parts of a large one, which is cut by set size and
     then into sub-blocks that meet in pairs.
     """
+    columns = ["doc_id", "n", "d1", "d2", "signs", "spare"]
+
     def describe(batches):
         for b in batches:
-            sets = shingle_sets(b["text"], width)
-            rows = [(len(s), *_digest(s), *rare_part(s, similarity)) for s in sets]
-            yield pd.DataFrame({
-                "doc_id": b["doc_id"].astype("Int64"), "n": [r[0] for r in rows], "d1": [r[1] for r in rows], "d2": [r[2] for r in rows], "signs": [r[3].view(np.int64) for r in rows], "spare": [r[4] for r in rows]})
+            held, size = [], 0
+            for doc, s in zip(b["doc_id"].astype("Int64"), shingle_sets(b["text"], width)):
+                signs, spare = rare_part(s, similarity)
+                held.append((doc, len(s), *_digest(s), signs.copy().view(np.int64), spare))  # a view would keep the whole set in memory
+                size += len(signs)
+                if size > SENT:
+                    yield pd.DataFrame(held, columns=columns).astype({"doc_id": "Int64"})
+                    held, size = [], 0
+            yield pd.DataFrame(held, columns=columns).astype({"doc_id": "Int64"})
 
     source = docs.select("doc_id", "text")
     described = stored(source.mapInPandas(describe, "doc_id long, n long, d1 long, d2 long, signs array<long>, spare int"), "ngram-join")
     full = described.where("n > 0 and doc_id is not null")
-    same = full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by("signs", "doc_id").alias("signs"), F.min_by("spare", "doc_id").alias("spare"))
     # A representative can stand for several sets only when ids repeat.
-    signed = same.select("rep", F.explode("signs").alias("sign")).repartition("sign")  # one shuffle serves the counts and the join
-    same = stored(same.drop("signs"), "ngram-join")
+    same = stored(full.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("rep"), F.min_by("spare", "doc_id").alias("spare")), "ngram-join")
+    chosen = full.join(same.select(F.col("rep").alias("doc_id"), "d1", "d2", "n"), ["doc_id", "d1", "d2", "n"], "left_semi")
+    signed = chosen.select(F.col("doc_id").alias("rep"), F.explode("signs").alias("sign")).repartition("sign")  # one shuffle serves the counts and the join
     shared = signed.groupBy("sign").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     place = F.row_number().over(Window.partitionBy("rep").orderBy(F.desc("sets"), "sign"))  # at most one row per shingle of a set
     band = _band(similarity)
