@@ -6,6 +6,8 @@ member bytes are attached at the end, so no shuffle moves content twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,3 +83,23 @@ def refresh_folder(members: DataFrame, stored: DataFrame) -> DataFrame:
     latest = checked_join(members.select("member", "archive", "fetched_at", "content"), newest, ["member", "archive", "fetched_at"])
     untouched = stored.join(summary.select("member"), "member", "left_anti").select("member", "content", F.lit(False).alias("written"))
     return latest.select("member", "content", "written").unionByName(untouched)
+
+
+def validity_periods(listed: DataFrame, downloads: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """From when until when each row was listed: ``archive, *fields, valid_from, valid_to``.
+
+    ``listed`` has ``archive, fetched_at, *fields`` and may repeat rows;
+    ``downloads`` has one row per readable download, with or without rows.
+    Successive downloads of an archive that list a row form one period.  It
+    ends with the archive's next download, or is open (null) at the last one.
+
+    Downloads are numbered per archive on their own narrow table.  In an
+    unbroken run the number grows as fast as the row's own count of downloads,
+    so their difference names the run; a window holds one row's downloads only.
+    """
+    numbered = downloads.select("archive", "fetched_at", F.row_number().over(Window.partitionBy("archive").orderBy("fetched_at")).alias("n"))
+    seen = listed.select("archive", "fetched_at", *fields).distinct().join(numbered, ["archive", "fetched_at"])
+    row = ["archive", *fields]
+    runs = seen.withColumn("run", F.col("n") - F.row_number().over(Window.partitionBy(*row).orderBy("n"))).groupBy(*row, "run").agg(
+        F.min("fetched_at").alias("valid_from"), (F.max("n") + 1).alias("n"))
+    return runs.join(numbered.withColumnRenamed("fetched_at", "valid_to"), ["archive", "n"], "left").select(*row, "valid_from", "valid_to")

@@ -88,6 +88,17 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.quarantined_lines(parsed, LINE_KEYS)
 
 
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each address was listed, over all readable downloads of its archive.
+
+    An address that disappears and returns has a row per period; a readable
+    download without addresses ends the periods before it.
+    """
+    lines = materialize(Z.expand_csv_lines(Z.distinct_downloads(_archives(spark, data_dir))), "archive_lines")
+    downloads = lines.where("member is null and error is null").select("archive", "fetched_at")
+    return A.validity_periods(L.address_rows(L.parse_address_lines(lines, LINE_KEYS), LINE_KEYS), downloads, L.ADDRESS_FIELDS)
+
+
 def _load_latest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Parse the latest download of every archive once; write its quarantines; return the parsed lines."""
     lines = materialize(Z.expand_csv_lines(Z.latest_downloads(_archives(spark, data_dir))), "archive_lines")

@@ -153,6 +153,7 @@ def _expand_lines(batches):
                 yield _line_frame(archive, fetched, None, 0, [None], [False], f"{type(exc).__name__}: {exc}")
                 continue
             with z:
+                yield _line_frame(archive, fetched, None, 0, [None], [True])
                 for info in z.infolist():
                     if info.is_dir() or not info.filename.lower().endswith(".csv"):
                         continue
@@ -248,6 +249,7 @@ def expand_csv_lines(downloads: DataFrame) -> DataFrame:
     """Decoded lines of the ``.csv`` members (any case) of each download.
 
     Columns ``archive, fetched_at, member, line_no, raw_line, decodable,
-    error``; an unreadable download yields one row with ``error`` set.
+    error``.  Every download also has one row without a member, so one without
+    lines still shows up; ``error`` is set there when it is unreadable.
     """
     return _from_python(_to_python(downloads).mapInPandas(_expand_lines, LINE_SCHEMA))

@@ -43,7 +43,8 @@ def parse_address_lines(lines: DataFrame, keep=("archive", "fetched_at", "member
     """
     decodable = F.col("decodable")
     usable = lines.where(F.col("member").isNotNull() & (~decodable | (F.col("raw_line") != "")))
-    split = usable.select(*keep, "raw_line", "decodable", F.when(decodable, csv_fields(F.col("raw_line"))).alias("fields"))
+    # Behind a generator the pattern runs once a line; elsewhere the optimiser copies it into every use.
+    split = usable.select(*keep, "raw_line", "decodable", F.explode(F.array(F.when(decodable, csv_fields(F.col("raw_line"))))).alias("fields"))
     seven = F.coalesce(F.size("fields") == len(ADDRESS_FIELDS), F.lit(False)) & decodable
     values = [F.when(seven, F.nullif(field_value(F.col("fields")[i]), F.lit(""))).alias(c) for i, c in enumerate(ADDRESS_FIELDS)]
     out = split.select(*keep, "raw_line", seven.alias("parsed"), F.when(decodable, F.size("fields")).alias("field_count"), *values)
