@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from glyphdraw.operators import archives as A
 from glyphdraw.operators.characters import char_counts
 from glyphdraw.operators.intervals import materialize
-from glyphdraw.session import new_work_dir
+from glyphdraw.session import configure, new_work_dir
 from glyphdraw.sources import archives as Z
 from glyphdraw.sources import csv_lines as L
+from glyphdraw.sources.csv_files import csv_file_lines, with_line_numbers
 from glyphdraw.sources.tables import read_table, replace_table
 
 LINE_KEYS = ("archive", "fetched_at", "member", "line_no")
@@ -124,6 +125,23 @@ def address_load(spark: SparkSession, data_dir: str, as_of=None, output: str | N
     return replace_table(rows, table or f"{target}/address_book.parquet")
 
 
+def address_folder_load(spark: SparkSession, folder: str, as_of=None, output: str | None = None, table=None) -> DataFrame:
+    """Load the plain CSV files of ``folder`` into the stored address table, stamped ``as_of``.
+
+    Files are CP932 text named ``*.csv`` in any case; a large one is read by
+    several tasks.  The table is the one of ``address_load``.  Lines that are
+    undecodable or lack seven fields go to ``<output>/quarantine_lines`` with
+    file and line number.
+    """
+    target = output or new_work_dir(spark, "address_folder_load")
+    lines = materialize(csv_file_lines(configure(spark), folder), "address_lines")
+    parsed = L.parse_address_lines(lines, ("member", "block", "place"))
+    unread = L.quarantined_lines(parsed, ("member", "block", "place"))
+    replace_table(with_line_numbers(unread, lines).select("member", "line_no", "field_count", "raw_line"), f"{target}/quarantine_lines")
+    rows = parsed.where("parsed").select(*L.ADDRESS_FIELDS, _as_of(as_of).alias("last_update"))
+    return replace_table(rows, table or f"{target}/address_book.parquet")
+
+
 def frequency_snapshot(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None, table=None) -> DataFrame:
     """Character counts of town names in the latest downloads, stored with the run date.
 
