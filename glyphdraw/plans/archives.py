@@ -37,8 +37,8 @@ def zip_members(spark: SparkSession, data_dir: str, output: str | None = None) -
     Downloads that cannot be opened go to the table ``<output>/quarantine_archives``.
     """
     target = output or new_work_dir(spark, "zip_members")
-    replace_table(unreadable_downloads(spark, data_dir), f"{target}/quarantine_archives")
-    members = Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir)))
+    members = materialize(Z.expand_members(Z.distinct_downloads(_archives(spark, data_dir))), "archive_members")
+    replace_table(A.unreadable(members), f"{target}/quarantine_archives")
     return A.readable(members).select("archive", "fetched_at", "member", "content")
 
 

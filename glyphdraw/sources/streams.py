@@ -23,14 +23,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None, version: str | None = None) -> DataFrame:
     """Stream the Parquet table ``name`` of ``data_dir`` (a file or a folder of files).
 
-    Of a table stored in versions, the version that is newest at the start is streamed.
+    Of a table stored in versions, ``version`` is streamed, or the one that is newest at the start.
     """
     configure(spark)
     path = table_path(data_dir, name)
-    path = current_version(spark, path) or path
+    path = version or current_version(spark, path) or path
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glyphdraw.operators.characters import char_counts
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import stream_table
-from glyphdraw.sources.tables import read_current, replace_table
+from glyphdraw.sources.tables import current_version, read_current, replace_table, table_path
 from glyphdraw.streaming.sinks import run
 
 
@@ -28,8 +28,13 @@ def running_char_counts(addresses: DataFrame, table: str, checkpoint: str, text_
 
 
 def streaming_char_frequency(spark: SparkSession, data_dir: str, output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``address_book`` and return the published running character counts."""
+    """Stream ``address_book`` and return the published running character counts.
+
+    A table that was replaced since the last call is counted anew: each of
+    its versions has counts and a checkpoint of its own.
+    """
     target = output or new_work_dir(spark, "streaming_char_frequency")
-    addresses = stream_table(spark, data_dir, "address_book", max_files_per_trigger)
-    running_char_counts(addresses, f"{target}/counts", f"{target}/checkpoint")
+    version = current_version(spark, table_path(data_dir, "address_book"))
+    addresses = stream_table(spark, data_dir, "address_book", max_files_per_trigger, version)
+    running_char_counts(addresses, f"{target}/counts", f"{target}/checkpoint" + (f"-{version.rsplit('/', 1)[1]}" if version else ""))
     return read_current(spark, f"{target}/counts")

@@ -15,7 +15,7 @@ from glyphdraw.operators import draws as D
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import read_socket_lines, stream_table
 from glyphdraw.plans.models import name_models
-from glyphdraw.streaming.sinks import read_batches, run, write_batch
+from glyphdraw.streaming.sinks import read_batches, run, send_once, write_batch
 
 LINE_RESPONSE_SCHEMA = "line_id bigint, response binary"
 SERVICE_TRIGGER = {"processingTime": "2 seconds"}
@@ -37,7 +37,7 @@ def line_responses(lines: DataFrame, lengths, chars, seed: int = D.DEFAULT_SEED)
 
 
 def answer_lines(lines: DataFrame, lengths, chars, table: str, checkpoint: str, seed: int = D.DEFAULT_SEED, sender=None, trigger: dict | None = None, wait: bool = True):
-    """Write each micro-batch's responses to ``table`` and, when given, send them with ``sender``.
+    """Write each micro-batch's responses to ``table`` and, when given, send the stored ones once with ``sender``.
 
     ``trigger`` defaults to draining what is available; a service passes
     ``SERVICE_TRIGGER`` for 2-second micro-batches until stopped.
@@ -46,15 +46,9 @@ def answer_lines(lines: DataFrame, lengths, chars, table: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if "line_id" not in batch.columns:
             batch = with_line_ids(batch, batch_id)
-        responses = line_responses(batch, lengths, chars, seed)
+        stored = write_batch(line_responses(batch, lengths, chars, seed), table, batch_id)
         if sender is not None:
-            responses = responses.cache()
-        try:
-            write_batch(responses, table, batch_id)
-            if sender is not None:
-                sender(responses)
-        finally:
-            responses.unpersist()
+            send_once(stored, f"{table}-sent", batch_id, sender)
 
     return run(lines.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 

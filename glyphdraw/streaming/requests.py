@@ -24,7 +24,7 @@ from glyphdraw.plans.models import name_models
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.streams import read_kafka, stream_table, write_kafka_batch
 from glyphdraw.sources.tables import read_current, replace_table
-from glyphdraw.streaming.sinks import read_batches, run, write_batch
+from glyphdraw.streaming.sinks import read_batches, run, send_once, write_batch
 
 RESPONSE_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
 
@@ -111,27 +111,20 @@ def answer_stream(
 ):
     """Answer every row of ``valid`` with a name and write each micro-batch to every sink.
 
-    The batch's responses are written to the primary table, the optional
-    display table, the console and an optional Kafka topic
-    (``{"servers": ..., "topic": ...}``); with more than one sink they are
-    computed once and cached, so all sinks receive the same rows.
+    The batch's responses are stored in the primary table first.  The optional
+    display table, console and Kafka topic (``{"servers": ..., "topic": ...}``)
+    all receive the stored rows, each batch once, also when a restart replays it.
     """
-    shared = bool(display) + bool(kafka) + bool(console_rows) > 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        responses = respond(batch, lengths, chars, seed)
-        if shared:
-            responses = responses.cache()
-        try:
-            write_batch(responses, primary, batch_id)
-            if display:
-                write_batch(responses, display, batch_id)
-            if kafka:
-                write_kafka_batch(responses.select("key", "value"), kafka["servers"], kafka["topic"])
-            if console_rows:
-                responses.select("key", "value").show(console_rows, truncate=False)
-        finally:
-            responses.unpersist()
+        stored = write_batch(respond(batch, lengths, chars, seed), primary, batch_id)
+        answers = stored.select("key", "value")
+        if display:
+            write_batch(stored, display, batch_id)
+        if kafka:
+            send_once(answers, f"{primary}-sent/{kafka['topic']}", batch_id, lambda rows: write_kafka_batch(rows, kafka["servers"], kafka["topic"]))
+        if console_rows:
+            send_once(answers, f"{primary}-sent/console", batch_id, lambda rows: rows.show(console_rows, truncate=False))
 
     return run(valid.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 

@@ -5,11 +5,16 @@ runs again with the same batch id and the same input.  Each attempt writes
 its own ``batch_id=N/attempt=...`` folder; a batch that already has a
 committed attempt is not written again, and readers take one committed
 attempt per batch, so a replay neither duplicates rows nor deletes files.
+
+Topics, sockets and consoles cannot be asked what they hold.  They are fed from
+the stored attempt, never from a new computation, and a log beside the table
+says which batches each of them was sent.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,12 +29,25 @@ def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
     return None
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store the rows of micro-batch ``batch_id`` in the folder table ``table`` once."""
+def write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Store the rows of micro-batch ``batch_id`` in the folder table ``table`` once and return the stored rows."""
     spark = df.sparkSession
     folder = f"{table}/batch_id={int(batch_id)}"
     if _committed_attempt(spark, folder) is None:
         df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    return spark.read.schema(df.schema).parquet(_committed_attempt(spark, folder))
+
+
+def send_once(stored: DataFrame, log: str, batch_id: int, send: Callable[[DataFrame], None]) -> None:
+    """Pass the stored rows of a micro-batch to ``send`` unless ``log`` says that they were sent.
+
+    A replayed batch sends nothing.  Only when a run ends while it is sending
+    are that batch's rows sent again, and then they are the same rows.
+    """
+    sent = f"{log}/batch_id={int(batch_id)}"
+    if _committed_attempt(stored.sparkSession, sent) is None:
+        send(stored)
+        stored.limit(0).write.parquet(f"{sent}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:

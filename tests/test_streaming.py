@@ -150,7 +150,7 @@ def test_live_models_reload_when_tables_change(spark, models, tmp_path):
     append(spark, models, "name_requests", records(range(6)), RECORD_SCHEMA)
     rows = live.live_model_name_stream(spark, models, output=str(tmp_path / "live")).collect()
     assert len(rows) == 6 and {r.model_version for r in rows} == {1}
-    tracker = live.LiveModels(spark, models)
+    tracker = live.LiveModels(spark, models, str(tmp_path / "models"))
     assert tracker.current()[1] == 1 and tracker.current()[1] == 1
     write_table(spark, models, "char_weights", [("川", 1, 1)], WEIGHTS_SCHEMA)
     (lengths, chars), version = tracker.current()
