@@ -27,7 +27,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
     path = f"{new_work_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

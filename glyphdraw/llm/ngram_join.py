@@ -218,7 +218,6 @@ def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tupl
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     dealt = units.join(cuts, ["component", "unit"]).select(
         "id", F.when(F.col("unit") > -2, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins))).alias("bin"), "unit", F.inline(pairs))
-    texts = source.join(clusters.select(F.col("id").alias("__member")), F.col("doc_id") == F.col("__member"), "left_semi")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["id"].to_numpy()
@@ -226,7 +225,7 @@ def _search(source: DataFrame, clusters: DataFrame, width: int, similarity: tupl
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
     return stored(
-        dealt.join(texts.distinct(), F.col("id") == F.col("doc_id")).select("id", "text", "bin", "unit", "i", "j")
+        dealt.join(source, F.col("id") == F.col("doc_id")).select("id", "text", "bin", "unit", "i", "j").distinct()  # within the join's partitions
         .groupBy("bin", "unit", "i", "j").applyInPandas(search, "a long, b long"), "ngram-join")
 
 
