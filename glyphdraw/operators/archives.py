@@ -103,3 +103,33 @@ def validity_periods(listed: DataFrame, downloads: DataFrame, fields: Sequence[s
     runs = seen.withColumn("run", F.col("n") - F.row_number().over(Window.partitionBy(*row).orderBy("n"))).groupBy(*row, "run").agg(
         F.min("fetched_at").alias("valid_from"), (F.max("n") + 1).alias("n"))
     return runs.join(numbered.withColumnRenamed("fetched_at", "valid_to"), ["archive", "n"], "left").select(*row, "valid_from", "valid_to")
+
+
+def count_changes(counts: DataFrame, downloads: DataFrame, value: str) -> DataFrame:
+    """When and how the total of each value changed: ``value, changed_at, frequency, change``.
+
+    ``counts`` has ``archive, fetched_at, value, frequency`` for each readable
+    download, and ``downloads`` has one row per readable download.  A download
+    adds its own counts and takes away those of the archive's download before
+    it, so each count occurs twice: when it comes in and, negated, when the
+    next download replaces it.  Moments at which the two sides cancel are left out.
+    """
+    follows = F.lead("fetched_at").over(Window.partitionBy("archive").orderBy("fetched_at"))
+    replaced = downloads.select("archive", "fetched_at", follows.alias("replaced_at"))
+    signed = counts.join(replaced, ["archive", "fetched_at"]).select(value, F.inline(F.array(
+        F.struct(F.col("fetched_at").alias("changed_at"), F.col("frequency").alias("change")),
+        F.struct(F.col("replaced_at").alias("changed_at"), (-F.col("frequency")).alias("change")))))
+    changes = signed.where("changed_at is not null").groupBy(value, "changed_at").agg(F.sum("change").alias("change")).where("change <> 0")
+    total = F.sum("change").over(Window.partitionBy(value).orderBy("changed_at").rowsBetween(Window.unboundedPreceding, 0))
+    return changes.select(value, "changed_at", total.alias("frequency"), "change")
+
+
+def row_differences(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows that two tables of equal columns do not hold equally often, with ``stored_rows`` and ``loaded_rows``.
+
+    Null equals null.  Each side is counted before the shuffle, so a row that
+    repeats very often costs one row per task.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = stored.select("*", one.alias("_stored"), none.alias("_loaded")).unionByName(loaded.select("*", none.alias("_stored"), one.alias("_loaded")))
+    return both.groupBy(*stored.columns).agg(F.sum("_stored").alias("stored_rows"), F.sum("_loaded").alias("loaded_rows")).where("stored_rows <> loaded_rows")

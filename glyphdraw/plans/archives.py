@@ -89,15 +89,32 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.quarantined_lines(parsed, LINE_KEYS)
 
 
+def _all_downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All readable downloads, and their address rows, from one expansion of the archives."""
+    lines = materialize(Z.expand_csv_lines(Z.distinct_downloads(_archives(spark, data_dir))), "archive_lines")
+    downloads = lines.where("member is null and error is null").select("archive", "fetched_at")
+    return downloads, L.address_rows(L.parse_address_lines(lines, LINE_KEYS), LINE_KEYS)
+
+
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each address was listed, over all readable downloads of its archive.
 
     An address that disappears and returns has a row per period; a readable
     download without addresses ends the periods before it.
     """
-    lines = materialize(Z.expand_csv_lines(Z.distinct_downloads(_archives(spark, data_dir))), "archive_lines")
-    downloads = lines.where("member is null and error is null").select("archive", "fetched_at")
-    return A.validity_periods(L.address_rows(L.parse_address_lines(lines, LINE_KEYS), LINE_KEYS), downloads, L.ADDRESS_FIELDS)
+    downloads, addresses = _all_downloads(spark, data_dir)
+    return A.validity_periods(addresses, downloads, L.ADDRESS_FIELDS)
+
+
+def distribution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a town-name character's frequency, at the download that brought it.
+
+    At any moment each archive counts with its newest readable download, so
+    the last frequency up to that moment gives the distribution of then.
+    """
+    downloads, addresses = _all_downloads(spark, data_dir)
+    counts = char_counts(addresses, "machi_jp", "machi_jp_char", keys=["archive", "fetched_at"])
+    return A.count_changes(counts, downloads, "machi_jp_char")
 
 
 def _load_latest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -125,6 +142,16 @@ def address_load(spark: SparkSession, data_dir: str, as_of=None, output: str | N
     return replace_table(rows, table or f"{target}/address_book.parquet")
 
 
+def address_load_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Address rows that the next ``address_load`` would add to or remove from the stored table, with both row counts.
+
+    Only the quarantines of the load are written, under ``output``.
+    """
+    target = output or new_work_dir(spark, "address_load_preview")
+    loaded = L.address_rows(_load_latest(spark, data_dir, target), LINE_KEYS).select(*L.ADDRESS_FIELDS)
+    return A.row_differences(read_table(spark, data_dir, "address_book").select(*L.ADDRESS_FIELDS), loaded)
+
+
 def address_folder_load(spark: SparkSession, folder: str, as_of=None, output: str | None = None, table=None) -> DataFrame:
     """Load the plain CSV files of ``folder`` into the stored address table, stamped ``as_of``.
 

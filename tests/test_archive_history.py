@@ -5,9 +5,10 @@ import random
 
 from glyphdraw.plans import archives
 from glyphdraw.streaming.archives import archive_folder_stream
-from tests.conftest import write_table
+from tests.conftest import ADDRESS_SCHEMA, write_table
 from tests.test_archives import ARCHIVE_SCHEMA, cp932, make_zip
 
+stored_columns = ["zipcode", "prefecture_jp", "citymachi_jp", "machi_jp", "prefecture_en", "citymachi_en", "machi_en"]
 DAY = [dt.datetime(2024, 1, d, 9, 30, 0, d) for d in range(1, 8)]
 
 
@@ -43,6 +44,30 @@ def test_periods_of_each_address(spark, data_dir):
     assert got.count() == 8
 
 
+def test_changes_restore_the_distribution_of_any_moment(spark, data_dir):
+    write_table(spark, data_dir, "postal_archives", ROWS + ROWS[:2], ARCHIVE_SCHEMA)
+    got = archives.distribution_history(spark, data_dir)
+    assert got.columns == ["machi_jp_char", "changed_at", "frequency", "change"]
+    assert sorted(map(tuple, got.collect())) == sorted([
+        ("大", DAY[0], 1, 1), ("大", DAY[2], 0, -1), ("大", DAY[4], 1, 1),
+        ("本", DAY[0], 2, 2), ("本", DAY[1], 1, -1),
+        ("町", DAY[0], 3, 3), ("町", DAY[1], 2, -1), ("町", DAY[2], 1, -1), ("町", DAY[4], 2, 1),
+        ("南", DAY[0], 1, 1), ("南", DAY[2], 0, -1),
+        ("A", DAY[1], 1, 1), ("Ａ", DAY[1], 1, 1), ("a", DAY[1], 1, 1)])
+
+
+def test_preview_of_a_load(spark, data_dir):
+    write_table(spark, data_dir, "postal_archives", [ROWS[1], ROWS[5]], ARCHIVE_SCHEMA)
+    stored = [(600011, "北県", "青川市", t, "KITA KEN", "AOKAWA SHI", None, DAY[0].date()) for t in ("本町", "本町", "南", "", "南 ")]
+    write_table(spark, data_dir, "address_book", stored, ADDRESS_SCHEMA)
+    got = archives.address_load_preview(spark, data_dir)
+    assert got.columns == [*stored_columns, "stored_rows", "loaded_rows"]
+    assert {(r.machi_jp, r.stored_rows, r.loaded_rows) for r in got.collect()} == {("本町", 2, 1), ("", 1, 0), (None, 0, 1), ("南 ", 1, 0), ("大町", 0, 1)}
+    loaded = archives.address_load(spark, data_dir, output=f"{data_dir}/next")
+    loaded.write.mode("overwrite").parquet(f"{data_dir}/address_book.parquet")
+    assert archives.address_load_preview(spark, data_dir).count() == 0
+
+
 def test_folder_stream_does_not_depend_on_arrival(spark, tmp_path):
     expected = sorted([("a.zip", DAY[4], "本町"), ("a.zip", DAY[4], "大町"), *[("c.zip", DAY[1], t) for t in ("A", "Ａ", "a")]])
     for seed in range(3):
