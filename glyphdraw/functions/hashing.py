@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 PURPOSE_LENGTH = 1
 PURPOSE_CHAR = 2
 PURPOSE_ROW = 3
+PURPOSE_NEXT = 4
 
 
 def draw_hash(seed: int, purpose: int, *parts: Column) -> Column:

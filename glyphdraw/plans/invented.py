@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from glyphdraw.functions.text import counted
 from glyphdraw.operators import draws as D
+from glyphdraw.operators.chains import new_names
 from glyphdraw.operators.grouped_draws import grouped_names
+from glyphdraw.operators.ranking import ranked
 from glyphdraw.plans.archives import address_load
 from glyphdraw.plans.models import name_models
 from glyphdraw.plans.statistics import char_distribution
@@ -85,3 +87,20 @@ def names_from_archives(spark: SparkSession, data_dir: str, seed: int = D.DEFAUL
     lengths, chars = name_models(spark, target)
     lines = read_table(spark, data_dir, "line_requests").select("line_id")
     return D.generate_names(lines, lengths, chars, ["line_id"], seed).select("line_id", "name")
+
+
+def name_suggestions(spark: SparkSession, data_dir: str, seed: int = D.DEFAULT_SEED) -> DataFrame:
+    """A new town name for each request line: it reads like stored ones, is not among them and is given once.
+
+    Each character is drawn by how often it follows the one before it in the
+    stored names.  Lines get the new names of one endless series in order.
+    Fails when too few new names can be formed.
+    """
+    towns = read_table(spark, data_dir, "address_book").select(TOWN)
+    lines = ranked(read_table(spark, data_dir, "line_requests").select("line_id"), "line_id", "rank")
+    # With no request there is nothing to suggest, whatever the table holds.
+    wanted = lines.count()
+    if not wanted:
+        return lines.select("line_id", F.lit(None).cast("string").alias("name"))
+    names = ranked(new_names(towns, TOWN, wanted, seed), "position", "rank")
+    return lines.join(names, "rank").select("line_id", "name")
