@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -10,13 +11,15 @@ from glyphdraw.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+# Quotes delimit a value right after "=" only; a tag that the text's end cuts ends there.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|data-content)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements within a line of text, elements that hold no readable text, and elements without an end tag.
+# Elements within a line of text, elements without readable text (the first hold raw text, in which tags mean nothing), and elements without an end tag.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
-HIDDEN = frozenset("script style title textarea noscript template svg iframe object select math canvas audio video".split())
+RAW = frozenset("script style title textarea noscript iframe".split())
+HIDDEN = RAW | frozenset("template svg object select math canvas audio video".split())
 BREAK = "\0"  # separates blocks within one element
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends these open elements, up to the nearest of the named containers.
@@ -45,9 +48,28 @@ class Page:
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
 
+def closed_elements(html: str, tag: str) -> dict[int, int]:
+    """Where each element ``tag`` that has an end tag ends, by the place after its opening tag."""
+    inside, ends = [], {}
+    for m in TAG.finditer(html):
+        if m[2] and m[2].lower() == tag:
+            if not m[1]:
+                inside.append(m.end())
+            elif inside:
+                ends[inside.pop()] = m.end()
+    return ends
+
+
 def parse(html: str) -> Page:
-    """Blocks and text of a page; broken markup is closed where browsers would close it."""
+    """Blocks and text of a page, in time linear in its length.
+
+    Broken markup is closed where browsers would close it.  Raw text without
+    an end tag runs to the end of the page; any other hidden element without
+    one is empty, so what follows it is read.
+    """
     page, open_, links, at, end = Page(), [0], 0, 0, len(html)
+    held = Counter()  # open elements by tag
+    ends: dict[str, dict[int, int]] = {}
 
     def read(text: str) -> None:
         text = (unescape(text) if "&" in text else text).replace(BREAK, " ")
@@ -58,9 +80,12 @@ def parse(html: str) -> Page:
         block.stops += text.count(". ") + text.endswith(".")
 
     def close(tags, until=frozenset()) -> None:
+        if not any(held[tag] for tag in tags):
+            return
         for k in range(len(open_) - 1, 0, -1):
             tag = page.blocks[open_[k]].tag
             if tag in tags:
+                held.subtract(page.blocks[i].tag for i in open_[k:])
                 del open_[k:]
                 return
             if tag in until:
@@ -78,9 +103,15 @@ def parse(html: str) -> Page:
             continue
         tag, ending = m[2].lower(), bool(m[1])
         if tag in HIDDEN and not ending:
-            if not m[3].endswith("/"):
-                closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            if m[3].endswith("/"):
+                continue
+            if tag in RAW:
+                closing = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = closing.end() if closing else end
+            else:
+                if tag not in ends:
+                    ends[tag] = closed_elements(html, tag)
+                at = ends[tag].get(at, at)
         elif tag in INLINE:
             links = max(0, links + (-1 if ending else 1)) if tag == "a" else links
             if tag == "br":
@@ -103,4 +134,5 @@ def parse(html: str) -> Page:
                     names += [t.lower() for t in TOKEN.findall(value)]
             page.blocks.append(Block(open_[-1], tag, tuple(names), known))
             open_.append(len(page.blocks) - 1)
+            held[tag] += 1
     return page

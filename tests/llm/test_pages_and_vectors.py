@@ -1,9 +1,13 @@
 """Page text extraction, nearest neighbours and the corpus pipeline on small rows made up for the test."""
 
+import time
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from glyphdraw.llm import extraction, neighbours
+from glyphdraw.llm.page_tree import parse
 
 PAGE = """<html><head><title>x</title><script>var a = "<p>no</p>";</script></head><body>
 <header><div class="logo">Site</div><ul class=menu><li><a href=/>Home</a><li><a href=/b>About</a></ul></header>
@@ -22,6 +26,25 @@ def test_main_text_of_pages(spark):
     assert (got[2], got[3], got[4]) == ("", "", "Unclosed bold text here.")
 
 
+@pytest.mark.parametrize(("html", "texts"), [
+    ('<p class="a"">One</p><p>Two', ["One", "Two"]),
+    ("<p title=it's>One</p><p>It's two</p>", ["One", "It's two"]),
+    ('<p title="a > b">One</p>', ["One"]),
+    ("<p>One</p><video src=x><p>Two</p><video><p>no</p></video><p>Three</p>", ["One", "Two", "Three"]),
+    ("<p>One</p><svg><svg>no</svg>no</svg><p>Two</p><script>no <p>no</p>", ["One", "Two"]),
+    ('<p>One</p><a href="cut', ["One"]),
+])
+def test_broken_markup_is_no_text(html, texts):
+    assert [text for _, text in parse(html).pieces] == texts
+
+
+@pytest.mark.parametrize("piece", ['<a "x ', "<a b='", "<!x ", "<x>", "<video>", "<p><x>", "<li><x>", "</y><x>", "<svg></svg>", "<"])
+def test_long_broken_pages_are_parsed_in_linear_time(piece):
+    start = time.process_time()
+    parse(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 15
+
+
 def test_tree_model_on_unseen_pages():
     model, right, total = extraction.train(), 0, 0
     for seed in range(5000, 5100):
