@@ -105,15 +105,22 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     return gone.join(lines.select(*KEY, "at", "line").distinct(), [*KEY, "at"]).groupBy(*KEY).agg(F.collect_set("line").alias("lines"))
 
 
-def cut_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every document row with ``text`` less its later copies, and ``removed_lines``, their number.
+def cut_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, count: str = "removed_lines") -> DataFrame:
+    """Every document row with ``text`` less its later copies, and column ``count``, the number of lines removed.
 
-    All other columns stay.  Null and empty texts stay as they are, and rows
+    All other columns stay, whatever their names; a column already called
+    ``count`` is replaced.  Null and empty texts stay as they are, and rows
     equal in id and text count as one document and are cut alike.
     """
-    gone = repeated_lines(docs, least_words).select(F.col("doc").alias("__doc"), F.col("content").alias("__content"), F.col("lines").alias("__lines"))
-    same = (F.coalesce(docs["doc_id"], F.lit(-(1 << 63))) == gone["__doc"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["__content"])
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__lines", i)), "\n")
+    gone = repeated_lines(docs, least_words)
+    same = (F.coalesce(docs["doc_id"], F.lit(-(1 << 63))) == gone["doc"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["content"])
+    lines = gone["lines"]
+
+    def rest(parts):
+        # Places that stay are found by hash, so the work is linear in the number of lines.
+        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lines), lambda i: F.get(parts, i)), "\n")
+
+    cut = F.transform(F.array(F.split(docs["text"], "\n")), rest)[0]  # splits the text once
     return docs.join(gone, same, "left").select(
-        *[F.when(F.col("__lines").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.when(F.col("__lines").isNull(), 0).otherwise(F.size("__lines")).alias("removed_lines"))
+        *[F.when(lines.isNull(), docs["text"]).otherwise(cut).alias("text") if c == "text" else docs[c] for c in docs.columns if c.lower() != count.lower()],
+        F.when(lines.isNull(), 0).otherwise(F.size(lines)).alias(count))

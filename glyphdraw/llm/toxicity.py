@@ -114,7 +114,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions:
     """Lexicon and calibration from at most ``sample`` labelled documents outside the held-out quarter.
 
     Copies teach nothing new: of the documents with the same smallest hash of
-    a word triple only one counts.  Without labelled documents of both kinds
+    a word triple only the one with the smallest id counts.  Without labelled documents of both kinds
     the lexicon is empty.
     """
     rows = training_rows(docs, labels, "toxic", sample)
@@ -134,7 +134,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions:
         terms = sorted(seen[0].keys() | seen[1].keys())
         yield pd.DataFrame({"term": ["", *terms], "toxic": [kinds[1], *(seen[1][t] for t in terms)], "clean": [kinds[0], *(seen[0][t] for t in terms)]})
 
-    kept = stored(rows.mapInPandas(family, "doc_id long, label int, text string, family long").dropDuplicates(["family"]), "toxicity")
+    families = rows.mapInPandas(family, "doc_id long, label int, text string, family long").groupBy("family")
+    kept = stored(families.agg(F.min(F.struct("doc_id", "text", "label")).alias("first")).select("first.*"), "toxicity")
     counts = (
         kept.mapInPandas(count, "term string, toxic long, clean long").groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("term = '' or toxic >= 6").toPandas()
