@@ -22,10 +22,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents less later copies of long line runs; one that consists of such copies goes."""
-    cut = line_dedup.cut_repeated_runs(docs)
-    kept = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    removed = "removed_lines"
+    while removed in map(str.lower, docs.columns):
+        removed = f"_{removed}"
+    cut = line_dedup.cut_repeated_runs(docs, count=removed)
+    kept = cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.select(*[
-        F.when(F.col("removed_lines") > 0, F.length("text").cast(docs.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c == "n_chars" else c
+        F.when(F.col(removed) > 0, F.length("text").cast(docs.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c == "n_chars" else c
         for c in docs.columns])
 
 
