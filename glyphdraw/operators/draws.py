@@ -86,7 +86,8 @@ def draw_lengths(requests: DataFrame, model: IntervalModel, id_cols: Sequence[st
 def assemble_names(requests: DataFrame, model: IntervalModel, id_cols: Sequence[str], length_col: str = "name_length", seed: int = DEFAULT_SEED, out_col: str = "name") -> DataFrame:
     """Names of ``length_col`` independent weighted characters per request row.
 
-    ``id_cols`` must identify a request.  Positions 1..L are exploded (a
+    Draws depend on ``id_cols`` alone, so requests that share an id share
+    their characters, and repeated rows each get their name.  Positions 1..L are exploded (a
     request of length 0 or null keeps one row without a position), each draw
     is looked up in the broadcast model and the characters are regrouped by
     request in draw order.  Length 0 gives ``""`` and a null length a null
@@ -99,8 +100,11 @@ def assemble_names(requests: DataFrame, model: IntervalModel, id_cols: Sequence[
     positions = F.when(length >= 1, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
     exploded = requests.select(*ids, *others, F.explode_outer(positions).alias("_pos"))
     drawn = draw_chars(exploded, model, ids, seed, F.col("_pos"), "_ch", how="left")
-    chars = F.filter(F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("_ch")))), lambda s: s["_pos"].isNotNull())
-    grouped = drawn.groupBy(*ids, *others).agg(F.array_join(F.transform(chars, lambda s: s["_ch"]), "").alias(out_col))
+    chars = F.filter(F.array_sort(F.collect_set(F.struct(F.col("_pos"), F.col("_ch")))), lambda s: s["_pos"].isNotNull())
+    # Each copy of a repeated request brought one row per position.
+    copies = (F.count(F.lit(1)) / F.greatest(F.coalesce(F.first(length), F.lit(1)), F.lit(1))).cast("int")
+    grouped = drawn.groupBy(*ids, *others).agg(F.array_join(F.transform(chars, lambda s: s["_ch"]), "").alias(out_col), copies.alias("_copies"))
+    grouped = grouped.select(*ids, *others, out_col, F.explode(F.sequence(F.lit(1), "_copies")))
     name = F.when(F.col(length_col).isNull(), F.lit(None).cast("string")).otherwise(F.col(out_col))
     return grouped.withColumn(out_col, name).select(*requests.columns, out_col)
 

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a key set may have to be broadcast; about 100 bytes a
-# row keeps the broadcast well under the default 8 GB limit and executor
-# memory.  Above it the join shuffles both sides instead.
-MAX_BROADCAST_KEY_ROWS = 5_000_000
+# Largest size of a broadcast side.  Above it the join shuffles both sides instead.
+MAX_BROADCAST_BYTES = 512 << 20
+ROW_BYTES = 64  # what a row takes in a hash table besides its values
 
 
-def checked_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+def written_bytes(df: DataFrame) -> int:
+    """Size of all rows, from the lengths of their values as text."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))) + ROW_BYTES)).first()[0] or 0
 
-    Counting ``small`` is one action over a narrow table; the broadcast keeps
+
+def checked_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int | None = None) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it takes at most ``max_bytes``.
+
+    Measuring ``small`` is one action over a narrow table; the broadcast keeps
     ``big`` (and its wide columns) in place.
     """
-    limit = MAX_BROADCAST_KEY_ROWS if max_rows is None else max_rows
-    if small.count() <= limit:
+    if written_bytes(small) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes):
         small = F.broadcast(small)
     return big.join(small, on, how)

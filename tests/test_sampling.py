@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from glyphdraw.functions.hashing import PURPOSE_CHAR, PURPOSE_LENGTH
+from glyphdraw.operators import draws
 from glyphdraw.plans import sampling as P
 from glyphdraw.plans import sampling_sql as Q
 from tests.conftest import ADDRESS_SCHEMA, WEIGHTS_SCHEMA, write_table
@@ -155,6 +156,15 @@ def test_arrow_and_join_forms_agree(spark, tables, sf001):
     assert fixed_arrow == {tuple(r) for r in P.fixed_length_names(spark, tables, seed=8, method="join").collect()}
 
 
+def test_repeated_requests_are_named_alike_in_both_forms(spark, tables):
+    model = draws.char_model(spark.read.parquet(f"{tables}/char_weights.parquet"))
+    rows = [(1, "a", 3), (1, "a", 3), (1, "b", 2), (2, "a", 0), (2, "a", 0), (3, None, None), (3, None, None), (None, "c", 4), (4, "c", 1)]
+    requests = spark.createDataFrame(rows, "id long, extra string, name_length int")
+    arrow, join = (draws.names_of_length(requests, model, ["id"], method=m).collect() for m in ("arrow", "join"))
+    assert multiset(arrow) == multiset(join) and multiset(r[:3] for r in join) == multiset(rows)
+    assert all(r.name is None if r.name_length is None else len(r.name) == r.name_length for r in join)
+
+
 def test_fixed_length_and_draw_counts_within_bounds(spark, sf001):
     weights = {r.machi_jp_char: r.frequency for r in spark.read.parquet(f"{sf001}/char_weights.parquet").collect() if r.machi_jp_char}
     total = sum(weights.values())
