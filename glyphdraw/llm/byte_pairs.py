@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.llm.common import stored
-from glyphdraw.llm.packing import LONG_RUN, SPLIT
+from glyphdraw.llm.packing import SPLIT
 
 ship_by_value(__name__)
 
@@ -28,6 +28,7 @@ CHUNK = 20_000  # characters
 OVERLAP = 500
 # Every match of the split pattern ends where white space follows another character.
 WORD_END = re.compile(r"(?<=\S)[ \t\r\n]")
+LONG_RUN = 10_000  # characters of white space
 LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 ENCODED = "doc_id long, ids binary"
 PART = "doc_id long, row long, part int, first long, shared long, next long, text string"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import array
 import base64
 import os
 import re
@@ -12,7 +13,6 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from glyphdraw.functions.shipping import ship_by_value
 from glyphdraw.llm.common import crc, stored
@@ -24,8 +24,9 @@ END = 1
 BLOCK_TOKENS = 3_000_000
 # The split rule of the byte-level vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A run of white space this long goes to the slower encoder: the split rule looks back over it, which overflows the stack of the fast one.
-LONG_RUN = 10_000
+# The same for texts cut before the last character of white space that a word follows.
+CUT_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
+WHITE_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -36,20 +37,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids of texts of any length; both of its encoders give the same ids."""
+    """Token ids of texts of any length, in linear time.
 
-    def __init__(self, ranks: dict[bytes, int], model: str):
-        self.fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.model, self.patient = model, None
-        self.long_run = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
+    A text is cut before the last character of each run of white space that a
+    word follows, so the split rule never has to look ahead.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.plain = tiktoken.Encoding("corpus", pat_str=CUT_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if len(text) < LONG_RUN or not self.long_run.search(text):
-            return self.fast.encode_ordinary(text)
-        if self.patient is None:
-            self.patient = Tokenizer.from_str(self.model)
-            self.patient.encode_special_tokens = True
-        return self.patient.encode(text, add_special_tokens=False).ids
+        ids, start = [], 0
+        for run in WHITE_RUN.finditer(text):
+            if run.end() < len(text):
+                ids += self.plain.encode_ordinary(text[start:run.end() - 1])
+                start = run.end() - 1
+        return ids + self.plain.encode_ordinary(text[start:])
 
 
 class TermWeights:
@@ -89,9 +92,9 @@ class LexicalIndex:
         terms = self.terms_of[self.bounds[doc]:self.bounds[doc + 1]]
         row = self.row[terms]
         scores = np.bincount(row[row >= 0], minlength=len(self.rows)) @ self.rows
-        for t in terms[row < 0]:
-            some = slice(self.starts[t], self.starts[t + 1])
-            scores[self.doc[some]] += self.weight[some]  # a document stands once in each list
+        rare = terms[row < 0]
+        lists = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist())]
+        scores = np.bincount(np.concatenate([np.arange(len(scores)), *[self.doc[s] for s in lists]]), np.concatenate([scores, *[self.weight[s] for s in lists]]))
         scores *= free
         while scores[best := int(scores.argmax())] > 0:
             yield best
@@ -166,14 +169,16 @@ class Sequences:
 def term_weights(encoded: DataFrame) -> TermWeights:
     """Count documents, tokens and the documents of each term over the whole corpus (``ids``)."""
     def count(batches):
-        holders, documents, tokens = np.zeros(0, np.int64), 0, 0
+        holders, last, documents, tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 0
         for b in batches:
             for data in b["ids"]:
-                terms = np.unique(np.frombuffer(data, "<u4"))
-                if terms[-1] >= len(holders):
-                    holders = np.pad(holders, (0, int(terms[-1]) + 1 - len(holders)))
-                holders[terms] += 1
-                documents, tokens = documents + 1, tokens + len(data) // 4
+                ids = np.frombuffer(data, "<u4")
+                if (top := int(ids.max())) >= len(holders):
+                    holders, last = (np.pad(x, (0, top + 1 - len(x))) for x in (holders, last))
+                places = np.arange(len(ids))
+                last[ids] = places
+                holders[ids[last[ids] == places]] += 1  # each term once, where it stands last
+                documents, tokens = documents + 1, tokens + len(ids)
         held = np.flatnonzero(holders)
         yield pd.DataFrame({"term": np.r_[-2, -1, held], "n": np.r_[documents, tokens, holders[held]]})
 
@@ -190,8 +195,7 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
     length, a checksum of its ids, the document's token count, the sequence
     and the offset there.  A document is its text's ids and the end id;
     null and empty texts are the end id alone.  ``ranks_path`` names the
-    vocabulary's rank file (by default the one in ``TOKENIZER_DIR``); the same
-    vocabulary as a ``tokenizers`` model lies beside it, ending in ``.json``.
+    vocabulary's rank file (by default the one in ``TOKENIZER_DIR``).
 
     The token ids are stored once, since terms are weighted by how many
     documents of the whole corpus hold them.  The index is sharded: each
@@ -202,13 +206,12 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
     ids go to sequences whose lengths are powers of two, so nothing is padded.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as model:
-        vocabulary = docs.sparkSession.sparkContext.broadcast((read_ranks(path), model.read()))  # one fixed vocabulary
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(path))  # one fixed vocabulary
 
     def encode(batches):
-        encoder = Encoder(*vocabulary.value)
+        encoder, end = Encoder(vocabulary.value), array.array("I", [END])
         for b in batches:
-            ids = [np.array([*encoder.encode(text or ""), END], dtype="<u4").tobytes() for text in b["text"]]
+            ids = [(array.array("I", encoder.encode(text or "")) + end).tobytes() for text in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "ids": ids})
 
     encoded = stored(docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary"), "packing")
