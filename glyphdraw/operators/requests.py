@@ -8,13 +8,14 @@ as deduplicating on the identity, and it runs as a plain hash aggregate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.hashing import int_div
 from glyphdraw.functions.timeparse import parse_request_time, response_key, utf8_or_null
 
 RECORD_ID = ("topic", "partition", "offset")
+TASK_RECORDS = 500_000
 RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 
 
@@ -50,27 +51,41 @@ def window_counts(records: DataFrame, size_seconds: int = 60, slide_seconds: int
     """Distinct valid records and distinct non-null client keys per sliding window of record time.
 
     Windows are ``[start, start + size)`` with ``start`` a multiple of the
-    slide since the epoch.  Records are first reduced to per-(slide slot,
-    client) counts, then each slot is spread over the ``size / slide``
-    windows holding it, so the window aggregation sees one row per slot and
-    client however many requests a busy client sends.
+    slide since the epoch.  Copies of a record are dropped in tasks of about
+    ``TASK_RECORDS`` records, so a task's memory does not grow with the topic.
+    Records are then reduced to one count per slide slot and client, however
+    many requests a busy client sends.
     """
     if size_seconds % slide_seconds:
         raise ValueError("the window size must be a multiple of the slide")
     timed = with_request_time(records).where(F.col("requested_at").isNotNull())
     slot = slot_of(F.col("timestamp"), slide_seconds).alias("slot")
-    distinct = timed.select(slot, "key", *RECORD_ID).distinct()
+    tasks = max(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), records.count() // TASK_RECORDS + 1)
+    distinct = timed.select(slot, "key", *RECORD_ID).repartition(tasks, *RECORD_ID).distinct()
     per_slot = distinct.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n"))
-    return window_counts_from_slots(per_slot, size_seconds, slide_seconds)
+    return window_counts_from_slots(per_slot.repartition(tasks, "key", slot_without_client()), size_seconds, slide_seconds)
+
+
+def slot_without_client():
+    """The slot of records without a client, which need no order in time and so are dealt out; else null."""
+    return F.when(F.col("key").isNull(), F.col("slot"))
 
 
 def window_counts_from_slots(per_slot: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
-    """Window counts from ``(slot, key, n)``: distinct valid records per slide slot and client."""
+    """Window counts from ``(slot, key, n)``: distinct valid records per slide slot and client.
+
+    A slot lies in ``size / slide`` windows.  A client counts only in those
+    that do not hold its slot before, so each window counts it once and only
+    sums per slot are spread over the windows.
+    """
     per = size_seconds // slide_seconds
     step = slide_seconds * 1_000_000
-    spread = per_slot.select(F.explode(F.sequence(F.col("slot") - (per - 1), F.col("slot"))).alias("w"), "key", "n")
-    per_client = spread.groupBy("w", "key").agg(F.sum("n").alias("n"))
-    windows = per_client.groupBy("w").agg(F.sum("n").cast("long").alias("requests"), F.count("key").alias("clients"))
+    series = Window.partitionBy("key", slot_without_client()).orderBy("slot")
+    fresh = F.when(F.col("key").isNull(), 0).otherwise(F.least(F.lit(per), F.col("slot") - F.lag("slot").over(series)))
+    per_fresh = per_slot.select("slot", "n", fresh.alias("fresh")).groupBy("slot", "fresh").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("clients"))
+    spread = per_fresh.select("slot", "fresh", "n", "clients", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("back"))
+    windows = spread.groupBy((F.col("slot") - F.col("back")).alias("w")).agg(
+        F.sum("n").cast("long").alias("requests"), F.sum(F.when(F.col("back") < F.col("fresh"), F.col("clients")).otherwise(0)).alias("clients"))
     start = F.timestamp_micros(F.col("w") * F.lit(step))
     return windows.select(
         start.alias("window_start"),

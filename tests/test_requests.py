@@ -1,15 +1,18 @@
 """Request decoding, validation and window counts."""
 
 import datetime
+import random
 
 import pytest
 
+from glyphdraw.operators.requests import window_counts_from_slots
 from glyphdraw.plans import requests as P
 from glyphdraw.plans import requests_sql as Q
 from tests.conftest import write_table
 from tests.helpers import duckdb_query, multiset
 
 RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+EPOCH = datetime.datetime(1970, 1, 1)
 T0 = datetime.datetime(2023, 5, 14, 9, 30, 2)
 # Invented request values: valid ones and every kind of malformed one.
 VALUES = [
@@ -65,6 +68,22 @@ def test_window_counts(spark, records):
     assert starts[0] == datetime.datetime(2023, 5, 14, 9, 29, 10) and starts[-1] == datetime.datetime(2023, 5, 14, 9, 30, 0)
 
 
+def test_window_counts_spread_slots_not_clients(spark):
+    r = random.Random(3)
+    slots = {(r.randrange(40), r.choice([None, b"a", b"b", b"c"])): r.randint(1, 9) for _ in range(50)}
+    per_slot = spark.createDataFrame([(s, k, n) for (s, k), n in slots.items()], "slot long, key binary, n long")
+    counts = window_counts_from_slots(per_slot)
+    want = {}
+    for start in range(-5, 40):
+        held = [(k, n) for (s, k), n in slots.items() if start <= s < start + 6]
+        if held:
+            want[EPOCH + datetime.timedelta(seconds=10 * start)] = (sum(n for _, n in held), len({k for k, _ in held if k}))
+    assert {w.window_start: (w.requests, w.clients) for w in counts.collect()} == want
+    plan = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spread = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    assert "key#" not in plan[spread + 1]
+
+
 ORACLE = [
     ("decode_requests", P.decode_requests, Q.DECODED_REQUESTS),
     ("valid_requests", P.valid_requests, Q.VALID_REQUESTS),
