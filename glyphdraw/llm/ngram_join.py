@@ -20,6 +20,8 @@ SHINGLE = 3
 SIMILARITY = (90, 100)
 BLOCK = 2_000_000  # shingles
 SENT = 500_000  # shingles that a task hands over at once
+# Low bits that shingles lose when they are sent out to find similar sets: the rest packs better, and chance meetings stay rare and are compared anyway.
+SIGN_CUT = np.uint64(16)
 # Size of the counted slice of shingles, as a multiple of the share in which similar sets may differ.
 SLICE = 2
 
@@ -162,7 +164,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE, similarity: tuple[int,
             held, size = [], 0
             for doc, s in zip(b["doc_id"].astype("Int64"), shingle_sets(b["text"], width)):
                 signs, spare = rare_part(s, similarity)
-                held.append((doc, len(s), *_digest(s), signs.copy().view(np.int64), spare))  # a view would keep the whole set in memory
+                held.append((doc, len(s), *_digest(s), (signs >> SIGN_CUT).astype(np.int64), spare))
                 size += len(signs)
                 if size > SENT:
                     yield pd.DataFrame(held, columns=columns).astype({"doc_id": "Int64"})
