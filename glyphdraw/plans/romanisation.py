@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphdraw.functions.text import counted
+from glyphdraw.operators.intervals import materialize
 from glyphdraw.operators.readings import code_point_sum, learn_readings, romanised
 from glyphdraw.session import new_work_dir
 from glyphdraw.sources.tables import read_table, replace_table
@@ -31,5 +32,6 @@ def romanised_names(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     target = output or new_work_dir(spark, "romanised_names")
     addresses = read_table(spark, data_dir, "address_book").select(TOWN, FORM)
-    named = romanised(addresses, TOWN, town_readings(addresses, f"{target}/town_readings"), FORM)
+    towns = materialize(addresses.distinct(), "towns")  # many addresses share a town; what follows looks at each once
+    named = romanised(towns, TOWN, town_readings(towns, f"{target}/town_readings"), FORM)
     return named.select(TOWN, (code_point_sum(F.col(TOWN)) % HELD_OUT == 0).alias("held_out"), FORM)

@@ -1,8 +1,10 @@
 """New names from chains of characters, and romanised forms; all rows are made up for the tests."""
 
 import datetime as dt
+import itertools
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glyphdraw.operators import chains
 from glyphdraw.operators.ranking import ranked
-from glyphdraw.operators.readings import cuts, romanised
+from glyphdraw.operators.readings import cuts, learn_readings, romanised
 from glyphdraw.plans import invented, romanisation
 from glyphdraw.sources.tables import read_current
 from tests.conftest import ADDRESS_SCHEMA, write_table
@@ -102,6 +104,31 @@ def test_cuts_share_each_place():
     assert list(cuts("a", "X", {"a": {"Y": 1.0}})) == []
 
 
+def test_cuts_weigh_every_way():
+    weights = {"a": {"": 0.2, "X": 0.5, "XY": 0.3}, "b": {"X": 0.1, "Y": 0.6, "YX": 0.3}}
+    for name, form in [("ab", "XY"), ("aab", "XXYX"), ("baba", "YXXYXX"), ("b" * 3, "Y" * 4), ("aaaaaab", "XY")]:
+        ways = []
+        for ends in itertools.combinations_with_replacement(range(len(form) + 1), len(name) - 1):
+            pieces = [form[a:b] for a, b in itertools.pairwise((0, *ends, len(form)))]
+            ways.append((math.prod(weights[c].get(p, 0) for c, p in zip(name, pieces)), pieces))
+        whole, expected, got = sum(w for w, _ in ways), defaultdict(float), defaultdict(float)
+        for weight, pieces in ways:
+            for place, piece in enumerate(pieces if weight else []):
+                expected[place, piece] += weight / whole
+        for place, piece, share in cuts(name, form, weights):
+            got[place, piece] += share
+        assert got == pytest.approx(expected)
+
+
+def test_long_names_are_learned_from_quickly(spark):
+    rng = random.Random(3)
+    rows = [("青森" + "".join(rng.choice("１２３４５６７、番地") for _ in range(500)), "AOMORI MACHI") for _ in range(600)]
+    start = time.monotonic()
+    readings = learn_readings(spark.createDataFrame([*rows, ("青", "AO"), ("森", "MORI")], "name string, form string"), "name", "form").collect()
+    assert {r.character for r in readings} == set("青森１２３４５６７、番地")
+    assert time.monotonic() - start < 80  # minutes, if each way to cut a name were followed by itself
+
+
 READ = {"青": "AO", "森": "MORI", "黒": "KURO", "𠮷": "YOSHI", "丘": "OKA", "島": "SHIMA", "南": "MINAMI", "川": "KAWA", "町": " MACHI", "（": "", "１": "", "）": ""}
 
 
